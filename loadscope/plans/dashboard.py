@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadscope.operators import metrics, rankings, search
+from loadscope.plans.sql_parts import DISTINCT_HEADER, bucket, display_round, facet_ranking, severity, utc
 from loadscope.sources.tables import read_table
 
 
@@ -66,3 +67,77 @@ def long_running_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_series_legend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widget 1's legend: average, maximum and last bucket mean."""
     return metrics.load_series_legend(_snapshots(spark, data_dir))
+
+
+# Reference SQL: what each widget returns, over the tables as views.
+
+LOAD_BY_MINUTE_SQL = f"""
+WITH s AS ({DISTINCT_HEADER})
+SELECT source, {bucket("timestamp", 60)} AS bucket_start, avg(load_avg_1m) AS avg_load, count(*) AS snapshot_count
+FROM s GROUP BY ALL
+"""
+
+QUERY_COUNT_BY_MINUTE_SQL = f"""
+WITH s AS ({DISTINCT_HEADER})
+SELECT source, {bucket("timestamp", 60)} AS bucket_start, avg(active_query_count) AS avg_query_count,
+       count(*) AS snapshot_count
+FROM s GROUP BY ALL
+"""
+
+
+def _tile_sql(metric: str, out: str) -> str:
+    return f"""
+WITH s AS ({DISTINCT_HEADER}),
+m AS (SELECT source, avg({metric}) AS {out} FROM s GROUP BY source),
+r AS (SELECT * FROM severity_rules WHERE metric = '{metric}')
+SELECT source, {out}, {display_round(out, "r.display_decimals")} AS display_value,
+       {severity(out, "r.warning", "r.critical")} AS severity
+FROM m CROSS JOIN r
+"""
+
+
+MEAN_LOAD_TILE_SQL = _tile_sql("load_avg_1m", "avg_load")
+MEAN_QUERY_COUNT_TILE_SQL = _tile_sql("active_query_count", "avg_query_count")
+
+
+def _peak_sql(metric: str, out: str, extra: str = "") -> str:
+    return f"""
+WITH s AS ({DISTINCT_HEADER}),
+l AS (SELECT source, max(timestamp) AS as_of FROM s GROUP BY source)
+SELECT s.source, {utc("l.as_of")} AS as_of, max(s.{metric}) AS {out}{extra}
+FROM s JOIN l ON s.source = l.source
+WHERE s.timestamp > l.as_of - INTERVAL 1 HOUR AND s.timestamp <= l.as_of
+GROUP BY s.source, l.as_of
+"""
+
+
+PEAK_LOAD_LAST_HOUR_SQL = _peak_sql(
+    "load_avg_1m", "peak_load", ", CAST(round(CAST(max(s.load_avg_1m) AS DECIMAL(38,10)), 1) AS DOUBLE) AS display_value"
+)
+PEAK_QUERY_COUNT_LAST_HOUR_SQL = _peak_sql("active_query_count", "peak_query_count")
+
+APPLICATIONS_BY_SNAPSHOTS_SQL = facet_ranking(
+    "application_name", "snapshot_count DESC, session_count DESC, v ASC")
+WAIT_TYPES_BY_SNAPSHOTS_SQL = facet_ranking(
+    "wait_event_type", "snapshot_count DESC, session_count DESC, v ASC")
+
+BUSY_MOMENTS_SQL = f"""
+SELECT DISTINCT {utc("timestamp")} AS timestamp, source, hostname, load_avg_1m, active_query_count
+FROM snapshots WHERE active_query_count > 50
+"""
+
+LONG_QUERY_EVENTS_SQL = f"""
+SELECT DISTINCT {utc("timestamp")} AS timestamp, source, hostname,
+       [q.application_name FOR q IN queries] AS application_names,
+       [q.query_duration_sec FOR q IN queries] AS query_durations,
+       [q.wait_event_type FOR q IN queries] AS wait_event_types
+FROM snapshots
+WHERE len(list_filter(queries, lambda q: q.query_duration_sec > 60)) > 0
+"""
+
+LOAD_LEGEND_SQL = f"""
+WITH b AS ({LOAD_BY_MINUTE_SQL})
+SELECT source, avg(avg_load) AS avg_of_buckets, max(avg_load) AS max_of_buckets,
+       arg_max(avg_load, bucket_start) AS last_value, count(*) AS bucket_count
+FROM b GROUP BY source
+"""
