@@ -140,3 +140,229 @@ def duplicate_snapshot_report(spark, data_dir):
 def snapshot_count_consistency(spark, data_dir):
     """Snapshots whose stored count differs from their array length."""
     return metrics.snapshot_count_consistency(_snapshots(spark, data_dir))
+
+
+# Reference SQL for the analyses, over the tables as views.
+
+from loadscope.plans.sql_parts import DISTINCT_HEADER, SESSIONS, bucket, facet_ranking, severity, utc  # noqa: E402
+
+USERS_BY_SNAPSHOTS_SQL = facet_ranking("usename", "snapshot_count DESC, session_count DESC, v ASC")
+
+CLIENT_ADDRESSES_BY_SESSIONS_SQL = facet_ranking(
+    "client_addr", "session_count DESC, snapshot_count DESC, v ASC", out_order="session_count, snapshot_count")
+
+APPLICATIONS_IN_BURSTS_SQL = facet_ranking(
+    "application_name", "snapshot_count DESC, session_count DESC, v ASC", where="load_avg_1m > 30")
+
+LOCK_WAITERS_IN_BURSTS_SQL = f"""
+WITH e AS ({SESSIONS}),
+per AS (
+  SELECT source, hostname, timestamp, q.application_name AS application_name, count(*) AS n FROM e
+  WHERE load_avg_1m > 30 AND q.wait_event_type = 'Lock' AND q.application_name IS NOT NULL GROUP BY ALL
+),
+c AS (SELECT source, application_name, CAST(sum(n) AS BIGINT) AS session_count, count(*) AS snapshot_count FROM per GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY source
+        ORDER BY session_count DESC, snapshot_count DESC, application_name ASC) AS rank FROM c)
+SELECT source, CAST(rank AS INTEGER) AS rank, application_name, session_count, snapshot_count FROM r WHERE rank <= 10
+"""
+
+LONG_QUERY_TEXTS_SQL = f"""
+WITH e AS ({SESSIONS}),
+l AS (SELECT source, hostname, timestamp, q.query_preview AS query_preview, q.query_duration_sec AS d FROM e
+      WHERE q.query_duration_sec > 60 AND q.query_preview IS NOT NULL),
+c AS (SELECT source, query_preview, count(DISTINCT (hostname, timestamp)) AS snapshot_count, max(d) AS max_duration_sec
+      FROM l GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY source
+        ORDER BY snapshot_count DESC, max_duration_sec DESC, query_preview ASC) AS rank FROM c)
+SELECT source, CAST(rank AS INTEGER) AS rank, query_preview, snapshot_count, max_duration_sec FROM r WHERE rank <= 10
+"""
+
+OLDEST_TRANSACTIONS_SQL = f"""
+WITH e AS ({SESSIONS}),
+r AS (SELECT source, hostname, timestamp, q.pid AS pid, q.application_name AS application_name, q.state AS state,
+             q.transaction_duration_sec AS transaction_duration_sec,
+             row_number() OVER (PARTITION BY source ORDER BY q.transaction_duration_sec DESC, timestamp ASC,
+                                hostname ASC, q.pid ASC, position ASC) AS rank
+      FROM e WHERE q.transaction_duration_sec IS NOT NULL)
+SELECT source, CAST(rank AS INTEGER) AS rank, hostname, {utc('timestamp')} AS timestamp, pid, application_name, state,
+       transaction_duration_sec
+FROM r WHERE rank <= 10
+"""
+
+APPLICATION_PEAKS_SQL = f"""
+WITH e AS ({SESSIONS}),
+per AS (SELECT source, hostname, timestamp, load_avg_1m, q.application_name AS application_name, count(*) AS n
+        FROM e WHERE q.application_name IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY source, application_name ORDER BY n DESC, timestamp ASC, hostname ASC) AS rn,
+                  count(*) OVER (PARTITION BY source, application_name) AS snapshots_seen,
+                  avg(n) OVER (PARTITION BY source, application_name) AS avg_sessions_when_seen
+           FROM per)
+SELECT source, application_name, n AS peak_sessions, {utc('timestamp')} AS first_peak_at, load_avg_1m AS peak_load_avg_1m,
+       snapshots_seen, avg_sessions_when_seen
+FROM ranked WHERE rn = 1
+"""
+
+APPLICATION_BY_WAIT_TYPE_SQL = f"""
+WITH e AS ({SESSIONS})
+SELECT source, q.application_name AS application_name, q.wait_event_type AS wait_event_type, count(*) AS session_count
+FROM e GROUP BY ALL
+"""
+
+WAIT_PAIRS_SQL = f"""
+WITH e AS ({SESSIONS})
+SELECT source, q.wait_event_type AS wait_event_type, q.wait_event AS wait_event, count(*) AS session_count,
+       count(DISTINCT (hostname, timestamp)) AS snapshot_count
+FROM e GROUP BY ALL
+"""
+
+NAME_VARIANTS_SQL = f"""
+WITH e AS ({SESSIONS}),
+n AS (SELECT q.application_name AS name, count(*) AS c FROM e WHERE q.application_name IS NOT NULL GROUP BY ALL)
+SELECT lower(regexp_replace(name, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')) AS normalized,
+       list_sort(list(name)) AS variants, CAST(sum(c) AS BIGINT) AS session_count
+FROM n GROUP BY 1 HAVING count(*) >= 2
+"""
+
+WAIT_TYPES_BY_MINUTE_SQL = f"""
+WITH e AS ({SESSIONS})
+SELECT source, {bucket('timestamp', 60)} AS bucket_start, q.wait_event_type AS wait_event_type,
+       count(DISTINCT (hostname, timestamp)) AS snapshot_count, count(*) AS session_count
+FROM e GROUP BY ALL
+"""
+
+APPLICATION_LOAD_CORRELATION_SQL = f"""
+WITH s AS (SELECT DISTINCT source, hostname, timestamp, load_avg_1m, queries FROM snapshots),
+apps AS (SELECT DISTINCT source, a.application_name AS application_name
+         FROM (SELECT source, unnest(queries) AS a FROM s) WHERE a.application_name IS NOT NULL),
+grid AS (
+  SELECT apps.source, apps.application_name, s.load_avg_1m AS y,
+         len(list_filter(s.queries, lambda q: q.application_name = apps.application_name)) AS x
+  FROM apps JOIN s ON apps.source = s.source
+)
+SELECT source, application_name, count(*) FILTER (WHERE x > 0) AS snapshots_with_app,
+       CASE WHEN count(*) < 2 OR var_pop(x) = 0 OR var_pop(y) = 0 THEN NULL ELSE corr(x, y) END AS correlation
+FROM grid GROUP BY ALL
+"""
+
+LOAD_SESSION_CORRELATION_SQL = f"""
+WITH s AS ({DISTINCT_HEADER})
+SELECT source, count(*) AS snapshot_count,
+       CASE WHEN count(*) < 2 OR var_pop(load_avg_1m) = 0 OR var_pop(active_query_count) = 0 THEN NULL
+            ELSE corr(load_avg_1m, active_query_count) END AS correlation
+FROM s GROUP BY source
+"""
+
+HOUR_OF_DAY_PROFILE_SQL = f"""
+WITH s AS ({DISTINCT_HEADER})
+SELECT source, CAST((epoch_us(timestamp) // 3600000000) % 24 AS INTEGER) AS hour_of_day, count(*) AS snapshot_count,
+       avg(load_avg_1m) AS avg_load, max(load_avg_1m) AS max_load, avg(active_query_count) AS avg_query_count
+FROM s GROUP BY ALL
+"""
+
+FLEET_SUMMARY_SQL = f"""
+WITH s AS ({DISTINCT_HEADER})
+SELECT source, count(*) AS snapshot_count, {utc('min(timestamp)')} AS first_ts, {utc('max(timestamp)')} AS last_ts,
+       avg(load_avg_1m) AS avg_load, max(load_avg_1m) AS max_load, max(active_query_count) AS max_query_count,
+       count(*) FILTER (WHERE active_query_count = 0) AS empty_snapshots,
+       count(*) FILTER (WHERE load_avg_1m > 30) AS high_load_snapshots
+FROM s GROUP BY source
+"""
+
+SNAPSHOT_SEVERITY_SQL = f"""
+WITH s AS ({DISTINCT_HEADER}),
+l AS (SELECT * FROM severity_rules WHERE metric = 'load_avg_1m'),
+c AS (SELECT * FROM severity_rules WHERE metric = 'active_query_count')
+SELECT source, hostname, {utc('timestamp')} AS timestamp, load_avg_1m, active_query_count,
+       {severity('load_avg_1m', 'l.warning', 'l.critical')} AS load_severity,
+       {severity('active_query_count', 'c.warning', 'c.critical')} AS count_severity
+FROM s CROSS JOIN l CROSS JOIN c
+"""
+
+LATEST_PER_SOURCE_SQL = f"""
+WITH s AS ({DISTINCT_HEADER}),
+r AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY timestamp DESC, hostname ASC) AS rn FROM s)
+SELECT source, hostname, {utc('timestamp')} AS timestamp, load_avg_1m AS load, active_query_count AS queries
+FROM r WHERE rn = 1
+"""
+
+PEAK_PER_SOURCE_SQL = f"""
+WITH s AS ({DISTINCT_HEADER}),
+r AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY load_avg_1m DESC, timestamp ASC, hostname ASC) AS rn FROM s)
+SELECT source, hostname, {utc('timestamp')} AS timestamp, load_avg_1m, active_query_count FROM r WHERE rn = 1
+"""
+
+PEAK_WITH_CAUSE_SQL = f"""
+WITH p AS (
+  SELECT source, timestamp AS peak_time, load_avg_1m AS peak_load, active_query_count AS peak_query_count
+  FROM ({DISTINCT_HEADER}) s
+  QUALIFY row_number() OVER (PARTITION BY source ORDER BY load_avg_1m DESC, timestamp ASC, hostname ASC) = 1
+),
+e AS ({SESSIONS}),
+band AS (SELECT e.source, e.q FROM e JOIN p ON e.source = p.source
+         WHERE e.timestamp BETWEEN p.peak_time - INTERVAL 150 SECOND AND p.peak_time + INTERVAL 150 SECOND),
+ta AS (SELECT source, q.application_name AS v, count(*) AS n FROM band WHERE q.application_name IS NOT NULL GROUP BY 1, 2
+       QUALIFY row_number() OVER (PARTITION BY source ORDER BY n DESC, v ASC) = 1),
+tw AS (SELECT source, q.wait_event_type AS v, count(*) AS n FROM band WHERE q.wait_event_type IS NOT NULL GROUP BY 1, 2
+       QUALIFY row_number() OVER (PARTITION BY source ORDER BY n DESC, v ASC) = 1)
+SELECT p.source, {utc('p.peak_time')} AS peak_time, p.peak_load, p.peak_query_count,
+       ta.v AS top_application, coalesce(ta.n, 0) AS top_application_sessions,
+       tw.v AS top_wait_event_type, coalesce(tw.n, 0) AS top_wait_sessions
+FROM p LEFT JOIN ta ON p.source = ta.source LEFT JOIN tw ON p.source = tw.source
+"""
+
+HIGH_LOAD_RUNS_SQL = f"""
+WITH s AS ({DISTINCT_HEADER}),
+o AS (SELECT *, lag(timestamp) OVER w AS prev_ts, lag(load_avg_1m) OVER w AS prev_load
+      FROM s WINDOW w AS (PARTITION BY hostname ORDER BY timestamp)),
+f AS (SELECT *, load_avg_1m > 30 AS high,
+             load_avg_1m > 30 AND NOT coalesce(prev_load > 30 AND epoch_us(timestamp) - epoch_us(prev_ts) <= 7500000, FALSE)
+               AS starts
+      FROM o),
+g AS (SELECT *, sum(CASE WHEN starts THEN 1 ELSE 0 END) OVER (PARTITION BY hostname ORDER BY timestamp) AS run FROM f)
+SELECT any_value(source) AS source, hostname, {utc('min(timestamp)')} AS start_time, {utc('max(timestamp)')} AS end_time,
+       count(*) AS snapshot_count, max(load_avg_1m) AS peak_load, max(active_query_count) AS max_query_count
+FROM g WHERE high GROUP BY hostname, run
+"""
+
+HOURLY_BASELINE_OUTLIERS_SQL = f"""
+WITH s AS (SELECT DISTINCT source, hostname, timestamp, load_avg_1m FROM snapshots),
+b AS (SELECT *,
+        count(load_avg_1m) OVER w AS baseline_count, avg(load_avg_1m) OVER w AS baseline_mean,
+        stddev_pop(load_avg_1m) OVER w AS baseline_stddev
+      FROM s
+      WINDOW w AS (PARTITION BY hostname ORDER BY timestamp
+                   RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW EXCLUDE CURRENT ROW))
+SELECT hostname, source, {utc('timestamp')} AS timestamp, load_avg_1m, baseline_count, baseline_mean, baseline_stddev,
+       (load_avg_1m - baseline_mean) / baseline_stddev AS z_score
+FROM b WHERE baseline_count >= 60 AND baseline_stddev > 0 AND load_avg_1m > baseline_mean + 3 * baseline_stddev
+"""
+
+CADENCE_GAPS_SQL = f"""
+WITH t AS (SELECT DISTINCT hostname, timestamp FROM snapshots),
+p AS (SELECT hostname, lag(timestamp) OVER (PARTITION BY hostname ORDER BY timestamp) AS prev, timestamp FROM t)
+SELECT hostname, {utc('prev')} AS gap_start, {utc('timestamp')} AS gap_end,
+       CAST((epoch_us(timestamp) - epoch_us(prev)) // 1000 AS BIGINT) AS gap_ms
+FROM p WHERE prev IS NOT NULL AND epoch_us(timestamp) - epoch_us(prev) > 7500000
+"""
+
+DAILY_COVERAGE_SQL = f"""
+WITH t AS (SELECT DISTINCT hostname, timestamp FROM snapshots),
+p AS (SELECT hostname, timestamp, lag(timestamp) OVER (PARTITION BY hostname ORDER BY timestamp) AS prev FROM t),
+g AS (SELECT hostname, CAST({utc('timestamp')} AS DATE) AS day, count(*) AS gap_count,
+             sum((epoch_us(timestamp) - epoch_us(prev)) / 1e6 - 5) AS missed_seconds
+      FROM p WHERE prev IS NOT NULL AND epoch_us(timestamp) - epoch_us(prev) > 7500000 GROUP BY ALL),
+d AS (SELECT hostname, CAST({utc('timestamp')} AS DATE) AS day, count(*) AS snapshot_count,
+             {utc('min(timestamp)')} AS first_ts, {utc('max(timestamp)')} AS last_ts FROM t GROUP BY ALL)
+SELECT d.hostname, d.day, snapshot_count, first_ts, last_ts, coalesce(gap_count, 0) AS gap_count,
+       coalesce(missed_seconds, 0.0) AS missed_seconds
+FROM d LEFT JOIN g ON d.hostname = g.hostname AND d.day = g.day
+"""
+
+REPEATED_SNAPSHOTS_SQL = f"""
+SELECT hostname, {utc('timestamp')} AS timestamp, count(*) AS copies FROM snapshots GROUP BY ALL HAVING count(*) > 1
+"""
+
+COUNT_MISMATCH_SQL = f"""
+SELECT DISTINCT hostname, {utc('timestamp')} AS timestamp, active_query_count, CAST(len(queries) AS INTEGER) AS array_size
+FROM snapshots WHERE active_query_count IS DISTINCT FROM len(queries)
+"""
