@@ -70,6 +70,6 @@ def parse_utc_minute(text) -> Column:
 
     Null when the text is not of that form or names no real time.
     """
-    trimmed = F.trim(_col(text))
+    trimmed = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
     parsed = F.try_to_timestamp(F.concat(trimmed, F.lit(":00Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
     return F.when(trimmed.rlike(MINUTE_TEXT), parsed)

@@ -63,3 +63,60 @@ def extract_file_snapshots(spark, data_dir):
 def extract_file_check(spark, data_dir):
     """Each saved extract document: whether it is a valid JSON array and its size."""
     return extracts.read_extract_documents(read_table(spark, data_dir, "extract_files")).drop("_snaps")
+
+
+# Reference SQL for the log-line jobs, over the tables as views.
+
+_ISO = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})"
+_REQUIRED = ["timestamp", "hostname", "load_avg_1m", "active_query_count", "queries"]
+_MISSING = " OR ".join(f"coalesce(json_type(value, '$.{f}'), 'NULL') = 'NULL'" for f in _REQUIRED)
+_TEXT = ["timestamp", "hostname", "service", "env", "source", "message"]
+
+
+def _present_not(field: str, kinds: str) -> str:
+    return f"(coalesce(json_type(value, '$.{field}'), 'NULL') <> 'NULL' AND json_type(value, '$.{field}') NOT IN ({kinds}))"
+
+
+_BAD_TYPE = " OR ".join(
+    [_present_not(f, "'VARCHAR'") for f in _TEXT]
+    + [_present_not(f, "'DOUBLE', 'BIGINT', 'UBIGINT'") for f in ("load_avg_1m", "load_avg_5m", "load_avg_15m")]
+    + [_present_not("active_query_count", "'BIGINT', 'UBIGINT'"), _present_not("queries", "'ARRAY'")]
+    + ["(json_type(value, '$.active_query_count') IN ('BIGINT', 'UBIGINT') AND NOT "
+       "(TRY_CAST(json_extract_string(value, '$.active_query_count') AS INTEGER) IS NOT NULL))"]
+    + [f"(json_type(value, '$.timestamp') = 'VARCHAR' AND NOT coalesce(regexp_full_match("
+       f"json_extract_string(value, '$.timestamp'), '{_ISO}') AND "
+       f"TRY_CAST(json_extract_string(value, '$.timestamp') AS TIMESTAMPTZ) IS NOT NULL, FALSE))"]
+)
+
+_CHECKED = f"""
+SELECT *, CASE
+  WHEN regexp_full_match(value, '\\s*') THEN 'blank'
+  WHEN NOT coalesce(json_valid(value), FALSE) OR json_type(value) <> 'OBJECT' THEN 'not_json'
+  WHEN {_MISSING} THEN 'missing_field'
+  WHEN {_BAD_TYPE} THEN 'bad_type'
+END AS reason
+FROM snapshot_lines WHERE value <> ''
+"""
+
+LINE_CHECK_SQL = f"SELECT file_path, line_no, reason IS NULL AS is_valid, reason FROM ({_CHECKED})"
+
+_VALID_LINES = f"""
+SELECT file_path, line_no, arrived_at, value,
+       CAST(json_extract_string(value, '$.timestamp') AS TIMESTAMPTZ) AS ts,
+       json_extract_string(value, '$.source') AS written_source
+FROM ({_CHECKED}) WHERE reason IS NULL
+"""
+
+LATE_LINES_PER_FILE_SQL = f"""
+SELECT file_path, count(*) AS valid_lines,
+       count(*) FILTER (WHERE (epoch_us(arrived_at) - epoch_us(ts)) / 1e6 > 60) AS late_lines,
+       max((epoch_us(arrived_at) - epoch_us(ts)) / 1e6) AS max_delay_sec
+FROM ({_VALID_LINES}) GROUP BY file_path
+"""
+
+SOURCE_TAG_MISMATCH_SQL = f"""
+SELECT c.log_path, c.hostname, c.source AS config_source, l.written_source, count(*) AS line_count
+FROM ({_VALID_LINES}) l JOIN log_sources c ON starts_with(l.file_path, c.log_path)
+WHERE l.written_source IS DISTINCT FROM c.source
+GROUP BY ALL
+"""

@@ -29,6 +29,22 @@ JSON_WRITE_OPTIONS = {
     "timeZone": "UTC",
 }
 
+# Envelope fields that must be JSON strings.
+TEXT_FIELDS = ["timestamp", "hostname", "service", "env", "source", "message"]
+
+
+def json_value_kind(text: Column, field: str) -> Column:
+    """First character of the value of top-level key ``field`` (``"`` for a string).
+
+    Spark's JSON reader turns any value into text when the schema asks for a
+    string, so whether ``hostname`` was a string or a number is read off the
+    line itself.  Session objects share no key with the envelope, and keys
+    inside query text are escaped, so the first unescaped match is the
+    envelope's.
+    """
+    return F.regexp_extract(text, r'(?<!\\)"' + field + r'"\s*:\s*(.)', 1)
+
+
 # The typed envelope with the time read as text, so it can be checked first.
 _TYPED = T.StructType(
     [T.StructField("timestamp", T.StringType())] + [f for f in S.SNAPSHOT.fields if f.name != "timestamp"]
@@ -58,6 +74,9 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
             continue
         cond = F.col(f"_raw.{f}").isNotNull() & F.col(f"_typed.{f}").isNull()
         wrong_type = cond if wrong_type is None else (wrong_type | cond)
+    for f in TEXT_FIELDS:
+        cond = F.col(f"_raw.{f}").isNotNull() & (json_value_kind(text, f) != F.lit('"'))
+        wrong_type = wrong_type | cond
     ts_text = F.col("_raw.timestamp")
     ts = F.when(ts_text.rlike(ISO_TIMESTAMP), ts_text.try_cast("timestamp"))
     bad_time = ts_text.isNotNull() & ts.isNull()
