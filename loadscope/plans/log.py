@@ -120,3 +120,33 @@ FROM ({_VALID_LINES}) l JOIN log_sources c ON starts_with(l.file_path, c.log_pat
 WHERE l.written_source IS DISTINCT FROM c.source
 GROUP BY ALL
 """
+
+_TYPED_LINE = (
+    "json_transform(value, '{\"timestamp\": \"VARCHAR\", \"source\": \"VARCHAR\", \"hostname\": \"VARCHAR\", "
+    "\"load_avg_1m\": \"DOUBLE\", \"active_query_count\": \"INTEGER\", \"queries\": [{\"application_name\": \"VARCHAR\", "
+    "\"query_duration_sec\": \"DOUBLE\", \"wait_event_type\": \"VARCHAR\"}]}')"
+)
+_VALID_TYPED = f"""
+SELECT file_path, line_no, t.*, CAST(t.timestamp AS TIMESTAMPTZ) AS ts
+FROM (SELECT file_path, line_no, {_TYPED_LINE} AS t FROM ({_CHECKED}) WHERE reason IS NULL)
+"""
+
+LINE_BUSY_EVENTS_SQL = f"""
+SELECT file_path, line_no, timezone('UTC', ts) AS timestamp, source, hostname, load_avg_1m, active_query_count
+FROM ({_VALID_TYPED}) WHERE active_query_count > 50
+"""
+
+LINE_LONG_QUERY_EVENTS_SQL = f"""
+SELECT file_path, line_no, timezone('UTC', ts) AS timestamp, source, hostname,
+       [q.application_name FOR q IN queries] AS application_names,
+       [q.query_duration_sec FOR q IN queries] AS query_durations,
+       [q.wait_event_type FOR q IN queries] AS wait_event_types
+FROM ({_VALID_TYPED}) WHERE len(list_filter(queries, lambda q: q.query_duration_sec > 60)) > 0
+"""
+
+LINE_LOAD_ALERTS_SQL = f"""
+SELECT file_path, line_no, timezone('UTC', ts) AS timestamp, source, hostname, load_avg_1m,
+       CASE WHEN load_avg_1m > r.critical THEN 'critical' ELSE 'warning' END AS severity
+FROM ({_VALID_TYPED}) CROSS JOIN (SELECT * FROM severity_rules WHERE metric = 'load_avg_1m') r
+WHERE load_avg_1m > r.warning
+"""
