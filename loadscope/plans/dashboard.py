@@ -141,3 +141,18 @@ SELECT source, avg(avg_load) AS avg_of_buckets, max(avg_load) AS max_of_buckets,
        arg_max(avg_load, bucket_start) AS last_value, count(*) AS bucket_count
 FROM b GROUP BY source
 """
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
+                      folder: str | None = None) -> DataFrame:
+    """All ten widgets for every source over one time range, in one job.
+
+    The snapshot log is scanned once: the range is applied at the scan, the
+    columns the widgets read are deduplicated and written as a table under
+    the checkpoint folder, and every widget reads that table.  The result is
+    one long table: ``widget, source, ts, label, value, detail``.
+    """
+    from loadscope.plans.refresh import refresh_widgets
+
+    return refresh_widgets(spark, _snapshots(spark, data_dir), read_table(spark, data_dir, "severity_rules"),
+                           start, end, folder)
