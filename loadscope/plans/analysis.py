@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadscope.operators import diagnose, metrics, rankings
+from loadscope.plans.sql_parts import DISTINCT_HEADER, SESSIONS, bucket, facet_ranking, severity, utc
 from loadscope.sources.tables import read_table
 
 
@@ -144,7 +145,6 @@ def snapshot_count_consistency(spark, data_dir):
 
 # Reference SQL for the analyses, over the tables as views.
 
-from loadscope.plans.sql_parts import DISTINCT_HEADER, SESSIONS, bucket, facet_ranking, severity, utc  # noqa: E402
 
 USERS_BY_SNAPSHOTS_SQL = facet_ranking("usename", "snapshot_count DESC, session_count DESC, v ASC")
 
