@@ -74,6 +74,21 @@ def rule(rules: DataFrame, metric: str) -> DataFrame:
     return rules.where(F.col("metric") == metric).select("warning", "critical", "display_decimals")
 
 
+def with_rule(df: DataFrame, rules: DataFrame, metric: str, **renames: str) -> DataFrame:
+    """Attaches the severity rule of ``metric`` to every row of ``df``.
+
+    Metric names are unique in the rule table, so the filtered side is at
+    most one row and is broadcast; the join is an equi-join on the metric
+    name.  ``renames`` maps rule columns to new names.
+    """
+    key = f"_rule_metric_{metric}"
+    picked = rules.where(F.col("metric") == metric).select(
+        F.col("metric").alias(key),
+        *[F.col(c).alias(renames.get(c, c)) for c in ("warning", "critical", "display_decimals")],
+    )
+    return df.withColumn(key, F.lit(metric)).join(F.broadcast(picked), key).drop(key)
+
+
 def metric_tile(snapshots: DataFrame, rules: DataFrame, metric: str, out: str) -> DataFrame:
     """A "current value" tile: mean of ``metric`` per source, display value, severity.
 
@@ -82,7 +97,7 @@ def metric_tile(snapshots: DataFrame, rules: DataFrame, metric: str, out: str) -
     """
     snaps = distinct_snapshots(snapshots, metric)
     means = snaps.groupBy("source").agg(exact_mean(F.col(metric), F.count("*")).alias(out))
-    tiled = means.crossJoin(F.broadcast(rule(rules, metric)))
+    tiled = with_rule(means, rules, metric)
     return tiled.select(
         "source",
         out,
@@ -182,9 +197,8 @@ def load_vs_sessions_correlation(snapshots: DataFrame) -> DataFrame:
 def snapshot_severity(snapshots: DataFrame, rules: DataFrame) -> DataFrame:
     """Load and session-count severity of every snapshot by the dashboard thresholds."""
     snaps = distinct_snapshots(snapshots, "load_avg_1m", "active_query_count")
-    load_rule = rule(rules, "load_avg_1m").select(F.col("warning").alias("lw"), F.col("critical").alias("lc"))
-    count_rule = rule(rules, "active_query_count").select(F.col("warning").alias("cw"), F.col("critical").alias("cc"))
-    rated = snaps.crossJoin(F.broadcast(load_rule)).crossJoin(F.broadcast(count_rule))
+    rated = with_rule(snaps, rules, "load_avg_1m", warning="lw", critical="lc", display_decimals="ld")
+    rated = with_rule(rated, rules, "active_query_count", warning="cw", critical="cc", display_decimals="cd")
     return rated.select(
         "source", "hostname", "timestamp", "load_avg_1m", "active_query_count",
         severity(F.col("load_avg_1m"), F.col("lw"), F.col("lc")).alias("load_severity"),

@@ -148,8 +148,8 @@ def load_forecast(snapshots: DataFrame, test_fraction: float = 0.2) -> DataFrame
     """
     minutes = minute_profile(snapshots)
     feats = forecast_features(minutes)
-    horizons = feats.sparkSession.createDataFrame([(h,) for h in HORIZONS], "horizon_min int")
-    expanded = feats.crossJoin(F.broadcast(horizons))
+    horizon = F.explode(F.array(*[F.lit(int(h)) for h in HORIZONS])).alias("horizon_min")
+    expanded = feats.select("*", horizon)
     futures = minutes.select("hostname", F.col("minute").alias("target_minute"), F.col("load").alias("label"))
     target = F.col("minute") + F.make_dt_interval(mins=F.col("horizon_min"))
     training = expanded.withColumn("target_minute", target).join(futures, ["hostname", "target_minute"])
@@ -163,7 +163,7 @@ def load_forecast(snapshots: DataFrame, test_fraction: float = 0.2) -> DataFrame
     persistence = RegressionEvaluator(metricName="rmse", labelCol="label", predictionCol="load").evaluate(scored)
     model = pipeline.fit(training)
     latest = feats.groupBy("hostname").agg(F.max("minute").alias("minute"))
-    now = feats.join(latest, ["hostname", "minute"]).crossJoin(F.broadcast(horizons))
+    now = feats.join(latest, ["hostname", "minute"]).select("*", horizon)
     predicted = model.transform(now)
     return predicted.select(
         "source", "hostname", F.col("minute").alias("as_of_minute"), "horizon_min",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadscope.functions.display import severity
+from loadscope.operators.metrics import with_rule
 from loadscope.operators.search import long_running_query_rows
 from loadscope.sources.snapshot_log import ingest_snapshot_log
 
@@ -28,10 +29,9 @@ def long_running_query_feed(lines: DataFrame, seconds: float = 60.0) -> DataFram
 def load_alert_feed(lines: DataFrame, rules: DataFrame, metric: str = "load_avg_1m") -> DataFrame:
     """An alert per valid line whose load is above the warning threshold, with its severity.
 
-    The rules table is a few fixed rows, joined to the stream by broadcast.
+    The rule of one metric is a single row, joined to the stream by broadcast.
     """
-    rule = rules.where(F.col("metric") == metric).select("warning", "critical")
-    snaps = ingest_snapshot_log(lines).crossJoin(F.broadcast(rule))
+    snaps = with_rule(ingest_snapshot_log(lines), rules, metric)
     alerts = snaps.where(F.col("load_avg_1m") > F.col("warning"))
     return alerts.select(
         *LINE_KEY, "timestamp", "source", "hostname", "load_avg_1m",
