@@ -269,13 +269,13 @@ FROM s GROUP BY source
 """
 
 SNAPSHOT_SEVERITY_SQL = f"""
-WITH s AS ({DISTINCT_HEADER}),
-l AS (SELECT * FROM severity_rules WHERE metric = 'load_avg_1m'),
-c AS (SELECT * FROM severity_rules WHERE metric = 'active_query_count')
+WITH s AS (SELECT *, 'load_avg_1m' AS load_metric, 'active_query_count' AS count_metric
+           FROM ({DISTINCT_HEADER}))
 SELECT source, hostname, {utc('timestamp')} AS timestamp, load_avg_1m, active_query_count,
        {severity('load_avg_1m', 'l.warning', 'l.critical')} AS load_severity,
        {severity('active_query_count', 'c.warning', 'c.critical')} AS count_severity
-FROM s CROSS JOIN l CROSS JOIN c
+FROM s JOIN severity_rules l ON l.metric = s.load_metric
+       JOIN severity_rules c ON c.metric = s.count_metric
 """
 
 LATEST_PER_SOURCE_SQL = f"""

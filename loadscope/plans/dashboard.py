@@ -88,11 +88,10 @@ FROM s GROUP BY ALL
 def _tile_sql(metric: str, out: str) -> str:
     return f"""
 WITH s AS ({DISTINCT_HEADER}),
-m AS (SELECT source, avg({metric}) AS {out} FROM s GROUP BY source),
-r AS (SELECT * FROM severity_rules WHERE metric = '{metric}')
+m AS (SELECT source, avg({metric}) AS {out}, '{metric}' AS rule_metric FROM s GROUP BY source)
 SELECT source, {out}, {display_round(out, "r.display_decimals")} AS display_value,
        {severity(out, "r.warning", "r.critical")} AS severity
-FROM m CROSS JOIN r
+FROM m JOIN severity_rules r ON r.metric = m.rule_metric
 """
 
 

@@ -147,6 +147,7 @@ FROM ({_VALID_TYPED}) WHERE len(list_filter(queries, lambda q: q.query_duration_
 LINE_LOAD_ALERTS_SQL = f"""
 SELECT file_path, line_no, timezone('UTC', ts) AS timestamp, source, hostname, load_avg_1m,
        CASE WHEN load_avg_1m > r.critical THEN 'critical' ELSE 'warning' END AS severity
-FROM ({_VALID_TYPED}) CROSS JOIN (SELECT * FROM severity_rules WHERE metric = 'load_avg_1m') r
+FROM (SELECT *, 'load_avg_1m' AS rule_metric FROM ({_VALID_TYPED})) v
+JOIN severity_rules r ON r.metric = v.rule_metric
 WHERE load_avg_1m > r.warning
 """
