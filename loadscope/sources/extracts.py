@@ -93,6 +93,20 @@ def extract_snapshots(extracts: DataFrame) -> DataFrame:
     )
 
 
+def union_extracts(*slices: DataFrame) -> DataFrame:
+    """Concatenates extract slices (for example, one per log file or hour) by column name.
+
+    Repeated snapshots are kept: a snapshot present in two slices appears
+    twice, as it does when slice files are joined together.
+    """
+    if not slices:
+        raise ValueError("union_extracts needs at least one slice")
+    out = slices[0]
+    for part in slices[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def read_json_array_files(spark: SparkSession, paths) -> DataFrame:
     """Snapshots of JSON array files written by ``export_json_arrays`` or the extractor."""
     return spark.read.schema(S.SNAPSHOT).option("multiLine", "true").option("timeZone", "UTC").json(paths)

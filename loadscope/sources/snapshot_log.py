@@ -9,6 +9,8 @@ same one-line form, with null fields kept.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -155,6 +157,44 @@ def append_snapshot_log(lines: DataFrame, root: str) -> None:
     out.write.mode("append").partitionBy("source", "date").text(root)
 
 
+def minute_bounds(start_minute: str, end_minute: str) -> tuple[dt.datetime, dt.datetime]:
+    """``[start, end)`` in UTC for two ``YYYY-MM-DDTHH:MM`` minutes, the end minute included whole."""
+    start = dt.datetime.strptime(start_minute.strip(), "%Y-%m-%dT%H:%M")
+    end = dt.datetime.strptime(end_minute.strip(), "%Y-%m-%dT%H:%M") + dt.timedelta(minutes=1)
+    if end <= start:
+        raise ValueError(f"end minute {end_minute!r} is before start minute {start_minute!r}")
+    return start, end
+
+
+def read_log_interval(
+    spark: SparkSession, root: str, start_minute: str, end_minute: str, source: str | None = None
+) -> DataFrame:
+    """Valid snapshots of a log written by ``append_snapshot_log`` in a span of whole UTC minutes.
+
+    The log is addressed by its ``source=`` and ``date=`` folders: the filter
+    on those partition columns is applied while listing files, so only the
+    days the span touches (and only one source, when given) are read.  The
+    exact bounds are applied to the parsed times, so the whole end minute is
+    included and a day folder's other hours are dropped.
+    """
+    start, end = minute_bounds(start_minute, end_minute)
+    days = F.col("date").between(start.date().isoformat(), (end - dt.timedelta(microseconds=1)).date().isoformat())
+    folders = days if source is None else days & (F.col("source") == source)
+    raw = spark.read.schema("value string, source string, date string").text(root).where(folders)
+    lines = raw.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.lit(None).cast("long").alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value"),
+    )
+    snaps = ingest_snapshot_log(lines).drop("file_path", "line_no", "arrived_at")
+    epoch = dt.datetime(1970, 1, 1)
+    start_us, end_us = ((t - epoch) // dt.timedelta(microseconds=1) for t in (start, end))
+    us = F.unix_micros("timestamp")
+    in_span = (us >= F.lit(start_us)) & (us < F.lit(end_us))
+    return snaps.where(in_span if source is None else in_span & (F.col("source") == source))
+
+
 def late_line_report(lines: DataFrame, late_after_seconds: float = 60.0) -> DataFrame:
     """Per log file: valid lines, lines later than ``late_after_seconds`` and the worst delay."""
     valid = ingest_snapshot_log(lines)

@@ -100,3 +100,26 @@ def test_late_lines(spark):
             ("/f", 3, T, "")]
     rep = snapshot_log.late_line_report(spark.createDataFrame(rows, S.SNAPSHOT_LINE)).collect()[0]
     assert (rep.valid_lines, rep.late_lines, rep.max_delay_sec) == (2, 1, 90.0)
+
+
+def test_read_log_interval_prunes_days_and_keeps_whole_end_minute(spark, scratch):
+    base = snapshot_log.ingest_snapshot_log(_lines(spark, [GOOD])).select(*S.SNAPSHOT_FIELDS)
+    shifts = {"end_of_range": "INTERVAL 59 SECONDS", "past_end": "INTERVAL 60 SECONDS",
+              "next_day": "INTERVAL 1 DAY", "before": "INTERVAL -1 SECONDS"}
+    snaps = base
+    for shift in shifts.values():
+        snaps = snaps.unionByName(base.withColumn("timestamp", F.col("timestamp") + F.expr(shift)))
+    other = base.withColumn("source", F.lit("activity_1"))
+    root = scratch + "/log"
+    snapshot_log.append_snapshot_log(snapshot_log.snapshot_log_lines(snaps.unionByName(other)), root)
+    got = snapshot_log.read_log_interval(spark, root, "2024-01-01T12:00", "2024-01-01T12:00", "activity_0")
+    assert sorted(r.timestamp for r in got.collect()) == [T, T + dt.timedelta(seconds=59)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "date" in plan
+    both = snapshot_log.read_log_interval(spark, root, "2024-01-01T12:00", "2024-01-02T12:00")
+    assert both.count() == 5
+
+
+def test_union_extracts_keeps_repeats(spark):
+    one = snapshot_log.ingest_snapshot_log(_lines(spark, [GOOD])).select(*S.SNAPSHOT_FIELDS)
+    assert extracts.union_extracts(one, one, one.select(*reversed(one.columns))).count() == 3
