@@ -87,7 +87,9 @@ def read_extract_documents(extracts: DataFrame) -> DataFrame:
 
 def extract_snapshots(extracts: DataFrame) -> DataFrame:
     """Snapshots of the valid extract documents, one row per element, with its file."""
-    docs = read_extract_documents(extracts).where("is_valid")
+    # Invalid documents parse to a null array, which unnests to no rows; a
+    # filter on validity would only repeat the parse.
+    docs = read_extract_documents(extracts)
     return docs.select("file_name", F.posexplode("_snaps").alias("position", "s")).select(
         "file_name", "position", "s.*"
     )

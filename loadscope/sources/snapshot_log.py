@@ -114,9 +114,13 @@ def ingest_snapshot_log(lines: DataFrame) -> DataFrame:
     Late and repeated lines are kept, so that later jobs can count or remove
     them as they need.
     """
-    valid = parse_lines(drop_empty_lines(lines)).where("is_valid")
+    parsed = parse_lines(drop_empty_lines(lines))
     keep = [c for c in lines.columns if c != "value"]
-    return valid.select(*keep, "snapshot.*")
+    # A filter on validity would be pushed below the parse and repeat the JSON
+    # parse for every field it tests.  ``snapshot`` is null on invalid lines,
+    # so unnesting a one-element array without nulls keeps exactly the valid
+    # lines, with one parse per line.
+    return parsed.select(*keep, F.inline(F.array_compact(F.array("snapshot"))))
 
 
 def read_log_text(spark: SparkSession, paths) -> DataFrame:
