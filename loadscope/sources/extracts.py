@@ -87,12 +87,13 @@ def read_extract_documents(extracts: DataFrame) -> DataFrame:
 
 def extract_snapshots(extracts: DataFrame) -> DataFrame:
     """Snapshots of the valid extract documents, one row per element, with its file."""
-    # Invalid documents parse to a null array, which unnests to no rows; a
-    # filter on validity would only repeat the parse.
+    # Any filter on the parsed array, including the non-empty test the
+    # optimizer infers for ``posexplode``, is pushed below the parse and parses
+    # the document again.  ``posexplode_outer`` infers none; its one null row
+    # for an invalid or empty document is dropped after unnesting instead.
     docs = read_extract_documents(extracts)
-    return docs.select("file_name", F.posexplode("_snaps").alias("position", "s")).select(
-        "file_name", "position", "s.*"
-    )
+    elements = docs.select("file_name", F.posexplode_outer("_snaps").alias("position", "s"))
+    return elements.where(F.col("position").isNotNull()).select("file_name", "position", "s.*")
 
 
 def union_extracts(*slices: DataFrame) -> DataFrame:
