@@ -14,6 +14,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import CountVectorizer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,14 +46,21 @@ def burst_risk_model(snapshots: DataFrame, threshold: float = 30.0, test_fractio
     Returns one row per feature with its weight (log-odds per session), the
     intercept, and the held-out area under the ROC curve.
     """
-    data = session_mix(snapshots).withColumn("label", (F.col("load_avg_1m") > F.lit(float(threshold))).cast("double"))
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_MIX_FEATURES, minDF=1.0)
-    logistic = LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)
-    pipeline = Pipeline(stages=[vectorizer, logistic])
-    train, test = data.randomSplit([1 - test_fraction, test_fraction], seed=SEED)
-    held_out = pipeline.fit(train).transform(test)
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(held_out)
-    model = pipeline.fit(data)
+    label = (F.col("load_avg_1m") > F.lit(float(threshold))).cast("double").alias("label")
+    # Training passes over the features several times (vocabulary, split,
+    # iterations, refit); keeping them spares the snapshot scan and dedupe
+    # shuffle on each pass.  Lost blocks are recomputed from the plan.
+    data = session_mix(snapshots).select("tokens", label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_MIX_FEATURES, minDF=1.0)
+        logistic = LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)
+        pipeline = Pipeline(stages=[vectorizer, logistic])
+        train, test = data.randomSplit([1 - test_fraction, test_fraction], seed=SEED)
+        held_out = pipeline.fit(train).transform(test)
+        auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(held_out)
+        model = pipeline.fit(data)
+    finally:
+        data.unpersist()
     vocabulary = model.stages[0].vocabulary
     weights = model.stages[1].coefficients.toArray().tolist()
     spark = snapshots.sparkSession
