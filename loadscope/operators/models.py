@@ -2,8 +2,8 @@
 
 Features come from the snapshot log with ordinary aggregations and joins;
 training runs in MLlib, so it is distributed like any other Spark job.
-Quality is measured on a held-out part of the snapshots, and the reported
-model is then fit on all of them.
+Quality is measured on a held-out part of the data, and the reported model
+is the one that was measured, so each model is trained once.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import CountVectorizer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,20 +46,15 @@ def burst_risk_model(snapshots: DataFrame, threshold: float = 30.0, test_fractio
     intercept, and the held-out area under the ROC curve.
     """
     label = (F.col("load_avg_1m") > F.lit(float(threshold))).cast("double").alias("label")
-    # Training passes over the features several times (vocabulary, split,
-    # iterations, refit); keeping them spares the snapshot scan and dedupe
-    # shuffle on each pass.  Lost blocks are recomputed from the plan.
-    data = session_mix(snapshots).select("tokens", label).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_MIX_FEATURES, minDF=1.0)
-        logistic = LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)
-        pipeline = Pipeline(stages=[vectorizer, logistic])
-        train, test = data.randomSplit([1 - test_fraction, test_fraction], seed=SEED)
-        held_out = pipeline.fit(train).transform(test)
-        auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(held_out)
-        model = pipeline.fit(data)
-    finally:
-        data.unpersist()
+    data = session_mix(snapshots).select("tokens", label)
+    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_MIX_FEATURES, minDF=1.0)
+    logistic = LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)
+    pipeline = Pipeline(stages=[vectorizer, logistic])
+    train, test = data.randomSplit([1 - test_fraction, test_fraction], seed=SEED)
+    # The reported weights are those of the model the held-out score belongs
+    # to; a refit on all snapshots would double the training passes.
+    model = pipeline.fit(train)
+    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(test))
     vocabulary = model.stages[0].vocabulary
     weights = model.stages[1].coefficients.toArray().tolist()
     spark = snapshots.sparkSession
@@ -150,8 +144,8 @@ def load_forecast(snapshots: DataFrame, test_fraction: float = 0.2) -> DataFrame
     """Forecasts each host's one-minute load for the five minutes after its latest minute.
 
     A linear model over the current and lagged minute loads, sessions, lock
-    share and the horizon is trained on every host-minute with a known
-    future; its held-out error is reported beside that of carrying the
+    share and the horizon is trained on host-minutes with a known future;
+    its error on the held-out rest is reported beside that of carrying the
     current load forward.
     """
     minutes = minute_profile(snapshots)
@@ -166,10 +160,10 @@ def load_forecast(snapshots: DataFrame, test_fraction: float = 0.2) -> DataFrame
     regression = LinearRegression(maxIter=50, regParam=0.01, labelCol="label")
     pipeline = Pipeline(stages=[assembler, regression])
     train, test = training.randomSplit([1 - test_fraction, test_fraction], seed=SEED)
-    scored = pipeline.fit(train).transform(test)
+    model = pipeline.fit(train)
+    scored = model.transform(test)
     rmse = RegressionEvaluator(metricName="rmse", labelCol="label").evaluate(scored)
     persistence = RegressionEvaluator(metricName="rmse", labelCol="label", predictionCol="load").evaluate(scored)
-    model = pipeline.fit(training)
     latest = feats.groupBy("hostname").agg(F.max("minute").alias("minute"))
     now = feats.join(latest, ["hostname", "minute"]).select("*", horizon)
     predicted = model.transform(now)
