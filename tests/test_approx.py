@@ -55,3 +55,24 @@ def test_heavy_applications(spark, data_root):
 
 def test_duckdb_available():
     assert duckdb.sql("SELECT 1").fetchall() == [(1,)]
+
+
+def test_query_duration_percentile_ranks(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    con = duckdb_for(data_dir)
+    exact = {}
+    for source, app, d in con.execute(
+            "SELECT source, q.application_name, q.query_duration_sec FROM "
+            "(SELECT source, unnest(queries) AS q FROM (SELECT DISTINCT * FROM snapshots)) "
+            "WHERE q.application_name IS NOT NULL AND q.query_duration_sec IS NOT NULL").fetchall():
+        exact.setdefault((source, app), []).append(d)
+    rows = approx.query_duration_percentiles(spark, data_dir).collect()
+    assert {(r.source, r.application_name) for r in rows} == set(exact)
+    for r in rows:
+        vals = sorted(exact[(r.source, r.application_name)])
+        n = len(vals)
+        assert n == r.session_count
+        assert r.p50 <= r.p95 <= r.p99 <= vals[-1]
+        for q, v in [(0.5, r.p50), (0.95, r.p95), (0.99, r.p99)]:
+            first, last = vals.index(v) + 1, n - vals[::-1].index(v)
+            assert first - 0.01 * n <= math.ceil(q * n) <= last + 0.01 * n

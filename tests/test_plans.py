@@ -1,6 +1,7 @@
 """Physical plans: filters reach the scan, only needed fields are read, no Python."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadscope.plans import analysis, capture, dashboard, search
 
@@ -33,3 +34,26 @@ def test_count_only_queries_never_read_sessions(spark, small):
 def test_no_python_evaluation(spark, small, job):
     plan = _plan(job(spark, small))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_dashboard_refresh_matches_each_widget_job(spark, small, scratch):
+    got = dashboard.dashboard_refresh(spark, small, folder=f"{scratch}/widgets")
+
+    def widget(name, *cols):
+        return sorted(tuple(r) for r in got.where(F.col("widget") == name).select(*cols).collect())
+
+    def job(df, *cols):
+        return sorted(tuple(r) for r in df.select(*cols).collect())
+
+    assert widget("load_timeseries", "source", "ts", "value") == job(
+        dashboard.load_timeseries(spark, small), "source", "bucket_start", "avg_load")
+    assert widget("current_load", "source", "value", "detail") == job(
+        dashboard.current_load_tile(spark, small), "source", "avg_load", "severity")
+    assert widget("top_applications", "source", "label", "value") == job(
+        dashboard.top_applications(spark, small), "source", "application_name",
+        F.col("snapshot_count").cast("double"))
+    assert widget("high_load_events", "source", "ts", "label", "value") == job(
+        dashboard.high_load_events(spark, small), "source", "timestamp", "hostname",
+        F.col("active_query_count").cast("double"))
+    assert widget("peak_load_last_hour", "source", "ts", "value") == job(
+        dashboard.peak_load_last_hour(spark, small), "source", "as_of", "peak_load")

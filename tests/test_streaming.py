@@ -68,3 +68,22 @@ def test_stream_capture_matches_batch(spark, small, scratch):
     newest = batch.agg(F.max("timestamp")).first()[0]
     missing = batch.select(*S.SNAPSHOT_FIELDS).exceptAll(streamed.select(*S.SNAPSHOT_FIELDS))
     assert missing.where(F.col("timestamp") < F.lit(newest - dt.timedelta(minutes=2))).count() == 0
+
+
+def test_hourly_peaks_match_batch_windows(spark, small, scratch):
+    stream = ingest_snapshot_log(read_line_stream(spark, small, "snapshot_lines.parquet"))
+    run_to_parquet(windows.sliding_peaks(stream), f"{scratch}/peaks", f"{scratch}/ck")
+    streamed = spark.read.parquet(f"{scratch}/peaks")
+    snaps = ingest_snapshot_log(read_table(spark, small, "snapshot_lines")).dropDuplicates(["hostname", "timestamp"])
+    batch = snaps.groupBy("source", F.window("timestamp", "1 hour", "5 minutes")).agg(
+        F.max("load_avg_1m").alias("peak_load"), F.max("active_query_count").alias("peak_query_count"),
+        F.count("*").alias("snapshot_count"),
+    ).select("source", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+             "peak_load", "peak_query_count", "snapshot_count")
+    got = {tuple(r) for r in streamed.collect()}
+    expect = {tuple(r) for r in batch.select(*streamed.columns).collect()}
+    assert got and got <= expect
+    # Every window that closed before the watermark (newest time less one minute) was emitted.
+    newest = snaps.agg(F.max("timestamp")).first()[0]
+    closed = {r for r in expect if r[2] <= newest - dt.timedelta(minutes=1)}
+    assert closed <= got
