@@ -78,6 +78,11 @@ def application_burst_lift(spark, data_dir):
     return diagnose.application_burst_lift(_snapshots(spark, data_dir))
 
 
+def wait_type_burst_lift(spark, data_dir):
+    """How much more sessions wait on each wait type while load is above 30 than otherwise, per source."""
+    return diagnose.wait_type_burst_lift(_snapshots(spark, data_dir))
+
+
 def application_load_correlation(spark, data_dir):
     """How strongly load rises with each application's concurrent sessions."""
     return diagnose.application_load_correlation(_snapshots(spark, data_dir))
@@ -235,29 +240,34 @@ SELECT source, {bucket('timestamp', 60)} AS bucket_start, q.wait_event_type AS w
 FROM e GROUP BY ALL
 """
 
-APPLICATION_BURST_LIFT_SQL = """
+def _burst_lift_sql(field: str) -> str:
+    return f"""
 WITH s AS (SELECT DISTINCT source, hostname, timestamp, load_avg_1m, queries FROM snapshots),
 l AS (SELECT source, load_avg_1m > 30 AS in_burst, queries FROM s WHERE load_avg_1m IS NOT NULL),
 t AS (SELECT source, count(*) FILTER (WHERE in_burst) AS burst_snapshots,
              count(*) FILTER (WHERE NOT in_burst) AS normal_snapshots FROM l GROUP BY source),
-a AS (SELECT source, in_burst, q.application_name AS application_name
+a AS (SELECT source, in_burst, q.{field} AS {field}
       FROM (SELECT source, in_burst, unnest(queries) AS q FROM l)),
-p AS (SELECT source, application_name, count(*) FILTER (WHERE in_burst) AS burst_sessions,
+p AS (SELECT source, {field}, count(*) FILTER (WHERE in_burst) AS burst_sessions,
              count(*) FILTER (WHERE NOT in_burst) AS normal_sessions
-      FROM a WHERE application_name IS NOT NULL GROUP BY ALL),
+      FROM a WHERE {field} IS NOT NULL GROUP BY ALL),
 r AS (SELECT p.*, burst_snapshots, normal_snapshots,
              CASE WHEN burst_snapshots > 0 THEN CAST(burst_sessions AS DOUBLE) / burst_snapshots END
                AS burst_sessions_per_snapshot,
              CASE WHEN normal_snapshots > 0 THEN CAST(normal_sessions AS DOUBLE) / normal_snapshots END
                AS normal_sessions_per_snapshot
       FROM p JOIN t USING (source))
-SELECT source, application_name, burst_snapshots, normal_snapshots, burst_sessions, normal_sessions,
+SELECT source, {field}, burst_snapshots, normal_snapshots, burst_sessions, normal_sessions,
        burst_sessions_per_snapshot, normal_sessions_per_snapshot,
        CASE WHEN normal_sessions_per_snapshot > 0
             THEN burst_sessions_per_snapshot / normal_sessions_per_snapshot END AS lift
 FROM r
 """
 
+
+APPLICATION_BURST_LIFT_SQL = _burst_lift_sql("application_name")
+WAIT_TYPE_BURST_LIFT_SQL = _burst_lift_sql("wait_event_type")
+
 APPLICATION_LOAD_CORRELATION_SQL = f"""
 WITH s AS (SELECT DISTINCT source, hostname, timestamp, load_avg_1m, queries FROM snapshots),
 apps AS (SELECT DISTINCT source, a.application_name AS application_name
