@@ -120,9 +120,12 @@ def peak_in_lookback(snapshots: DataFrame, metric: str, out: str, lookback_secon
 
     ``as_of`` is the source's latest snapshot.  One aggregation finds it, a
     join on ``source`` attaches it (one row per source, broadcast when small)
-    and a second aggregation takes the windowed maximum.
+    and a second aggregation takes the windowed maximum.  A maximum is the
+    same with or without repeated snapshots, so repeats are not removed and
+    the whole history is never shuffled: the window filter runs before the
+    only aggregation over the snapshots.
     """
-    snaps = distinct_snapshots(snapshots, metric)
+    snaps = snapshots.select("source", "timestamp", metric)
     latest = snaps.groupBy("source").agg(F.max("timestamp").alias("as_of"))
     window_start = F.col("as_of") - F.make_dt_interval(secs=F.lit(lookback_seconds))
     recent = snaps.join(latest, "source").where(
