@@ -56,8 +56,12 @@ def select_interval(requests: DataFrame, snapshots: DataFrame, *columns) -> Data
                              epoch_floor(F.col("end_excl") - F.make_dt_interval(secs=F.lit(1)), 3600),
                              F.make_dt_interval(hours=F.lit(1)))).alias("_hour"),
     )
-    snaps = snapshots.select("source", "hostname", "timestamp", *columns).distinct()
-    snaps = snaps.withColumn("_hour", epoch_floor("timestamp", 3600))
+    # Only the source-hours some request covers are kept before repeats are
+    # removed, so the dedupe shuffles those hours rather than the whole log.
+    touched = hours.select("source", "_hour").distinct()
+    rows = snapshots.select("source", "hostname", "timestamp", *columns).withColumn(
+        "_hour", epoch_floor("timestamp", 3600))
+    snaps = rows.join(touched, ["source", "_hour"], "left_semi").distinct()
     joined = hours.join(snaps, ["source", "_hour"]).where(
         (F.col("timestamp") >= F.col("start_ts")) & (F.col("timestamp") < F.col("end_excl"))
     )
