@@ -20,6 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours never gathers in one task.
     """
     links = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high > low").distinct()
+    links = written(links, "component-links")
     seen = None
     while True:
         both = links.union(links.select("low", "high")).toDF("node", "near")

@@ -7,7 +7,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadscope.llm.components import connected_components, star_links
@@ -18,6 +18,9 @@ from loadscope.llm.word_arrays import mix, shingle_sets
 BANDS, ROWS = 20, 4
 #: The second permutation reorders this many slots; the first spreads shingles over them.
 SLOTS = 1 << 20
+#: Bits that mark which documents share a bucket.  The marks take at most 8 MB however many documents there are;
+#: they only spare the others the second pass, so full marks cost time but no result.
+MARKS = 1 << 26
 #: A larger bucket is compared in parts of about this many documents, each pair of parts in a task of its own.
 PART_DOCS = 1024
 
@@ -68,9 +71,25 @@ def _sketches(width: int):
     return sketch
 
 
-def _sets(width: int):
+def _marks(ids: DataFrame) -> np.ndarray:
+    """A bitmap with the bit of every id set."""
+    place = _mark("id") + 1
+    rows = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    marks = np.zeros((MARKS // 32768, 4096), dtype=np.uint8)
+    for part, bits in rows.collect():
+        marks[part - 1] = np.frombuffer(bits, dtype=np.uint8)
+    return marks.ravel()
+
+
+def _mark(id_col: str) -> Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(MARKS))
+
+
+def _marked_sets(width: int, marks: np.ndarray):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            mark = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((marks[mark >> 3] >> (mark & 7).astype(np.uint8)) & 1 == 1))
             packed = pa.array([s.tobytes() for s in shingle_sets(batch.column(1), width)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["id", "shingles"])
 
@@ -145,7 +164,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         .select("id", "band", "value", F.least("part", "other").alias("part_a"), F.greatest("part", "other").alias("part_b"))
     )
     candidates = written(candidates, "candidates")
-    sets = texts.join(candidates.select("id").distinct(), "id", "left_semi").mapInArrow(_sets(width), "id long, shingles binary")
+    marked = texts.where("id is not null").withColumn("mark", _mark("id"))
+    sets = marked.mapInArrow(_marked_sets(width, _marks(candidates)), "id long, shingles binary")
     links = candidates.join(sets, "id").groupBy("band", "value", "part_a", "part_b").applyInArrow(_verified_links(percent), "a long, b long")
 
     groups = connected_components(links.union(copies.select("id", "first")))
