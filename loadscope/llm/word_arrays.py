@@ -23,7 +23,8 @@ LOWER[0x41:0x5B] += 0x20
 #: A batch is cut into runs of about this many bytes, which keeps work arrays small.
 RUN_BYTES = 1 << 20
 
-_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)[LOWER]
+_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
+_FOLDED_VALUES = _BYTE_VALUES[LOWER]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _powers: dict[str, np.ndarray] = {"up": np.ones(1, dtype=np.uint64), "down": np.ones(1, dtype=np.uint64)}
@@ -71,6 +72,14 @@ def _power(kind: str, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
+def span_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, from running sums over ``data``."""
+    values = _FOLDED_VALUES if fold_case else _BYTE_VALUES
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(values[data] * _power("up", len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[begins]) * _power("down", len(data))[begins])
+
+
 def words_of(texts: pa.Array) -> Iterator[Words]:
     """Hashes of all words, for one run of texts after the other."""
     raw, at = text_bytes(texts)
@@ -89,10 +98,7 @@ def words_of(texts: pa.Array) -> Iterator[Words]:
         after[:-1] = space
         after[edges] = True
         ends = np.flatnonzero(after[1:] & ~space) + 1
-        sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * _power("up", n), out=sums[1:])
-        hashes = mix((sums[ends] - sums[begins]) * _power("down", n)[begins])
-        yield Words(first, hashes, np.searchsorted(begins, edges))
+        yield Words(first, span_hashes(data, begins, ends), np.searchsorted(begins, edges))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
