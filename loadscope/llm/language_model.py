@@ -32,7 +32,7 @@ LOG2_10 = float(np.log2(10))
 END = 0x0A
 _SYMBOLS = np.where(SPACE, 0x20, LOWER).astype(np.uint32)
 #: Texts of about this many bytes form a block, whose distinct words are looked up together.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 
 
 class ByteModel(NamedTuple):

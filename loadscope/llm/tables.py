@@ -16,7 +16,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = job_folder(spark, name)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     delete_at_exit(spark, folder)
     return spark.read.schema(df.schema).parquet(folder)
 
