@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal places a tile may show; a rule asking for more is capped here.
+# Decimal places a tile may show; a rule asking for another number is an error.
 MAX_DISPLAY_DECIMALS = 9
 
 
@@ -35,14 +35,14 @@ def display_value(value, decimals) -> Column:
 
     ``decimals`` may be a column, as display precision comes from a rules
     table; Spark's ``round`` needs a constant scale, so each allowed precision
-    gets its own branch.
+    gets its own branch.  Without a rule (null) there is no display value; a
+    number of places outside 0 to 9 raises an error.
     """
     v = _col(value)
     if not isinstance(decimals, Column):
         return F.round(v, int(decimals))
-    result = None
+    result = F.when(decimals.isNull(), F.lit(None).cast("double"))
     for places in range(MAX_DISPLAY_DECIMALS + 1):
-        cond = decimals == places if places < MAX_DISPLAY_DECIMALS else decimals >= places
-        branch = F.round(v, places)
-        result = F.when(cond, branch) if result is None else result.when(cond, branch)
-    return result
+        result = result.when(decimals == places, F.round(v, places))
+    message = F.concat(F.lit("display decimals must be 0 to 9, not "), decimals.cast("string"))
+    return result.otherwise(F.raise_error(message).cast("double"))

@@ -21,8 +21,14 @@ from loadscope.functions.time import epoch_floor
 from loadscope.operators.snapshots import distinct_snapshots
 
 SEED = 7
-# Most distinct applications and wait types kept as features; rarer ones drop out.
-MAX_MIX_FEATURES = 256
+# Held-out data is whole stretches of this many seconds, so that neighbouring samples are never on both sides.
+HOLD_OUT_SECONDS = 120
+
+
+def held_out(df: DataFrame, time: str, fraction: float) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows, split by a hash of the stretch of time that ``time`` falls into."""
+    draw = F.pmod(F.xxhash64(F.floor(F.unix_timestamp(time) / HOLD_OUT_SECONDS)), F.lit(1000))
+    return df.where(draw >= 1000 * fraction), df.where(draw < 1000 * fraction)
 
 
 def session_mix(snapshots: DataFrame) -> DataFrame:
@@ -46,11 +52,12 @@ def burst_risk_model(snapshots: DataFrame, threshold: float = 30.0, test_fractio
     intercept, and the held-out area under the ROC curve.
     """
     label = (F.col("load_avg_1m") > F.lit(float(threshold))).cast("double").alias("label")
-    data = session_mix(snapshots).select("tokens", label)
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_MIX_FEATURES, minDF=1.0)
+    data = session_mix(snapshots).select("timestamp", "tokens", label)
+    names = data.select(F.explode("tokens")).distinct().count()
+    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=max(1, names), minDF=1.0)
     logistic = LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)
     pipeline = Pipeline(stages=[vectorizer, logistic])
-    train, test = data.randomSplit([1 - test_fraction, test_fraction], seed=SEED)
+    train, test = held_out(data, "timestamp", test_fraction)
     # The reported weights are those of the model the held-out score belongs
     # to; a refit on all snapshots would double the training passes.
     model = pipeline.fit(train)
@@ -159,7 +166,7 @@ def load_forecast(snapshots: DataFrame, test_fraction: float = 0.2) -> DataFrame
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     regression = LinearRegression(maxIter=50, regParam=0.01, labelCol="label")
     pipeline = Pipeline(stages=[assembler, regression])
-    train, test = training.randomSplit([1 - test_fraction, test_fraction], seed=SEED)
+    train, test = held_out(training, "target_minute", test_fraction)
     model = pipeline.fit(train)
     scored = model.transform(test)
     rmse = RegressionEvaluator(metricName="rmse", labelCol="label").evaluate(scored)

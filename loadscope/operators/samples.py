@@ -72,12 +72,13 @@ def observed_query_runtimes(session_samples: DataFrame) -> DataFrame:
     """
     cols = ["hostname", "sampled_at", "pid", "received_at", "collector_pid", "backend_type", "state",
             "query_start", "application_name", "query"]
-    unique = first_received(session_samples.select(*cols), SESSION_KEY)
-    active = client_rows(unique).where((F.col("state") == "active") & F.col("query_start").isNotNull())
+    # Filter first: a redelivered copy may have the state that the first copy lost.
+    running = client_rows(session_samples.select(*cols)).where((F.col("state") == "active") & F.col("query_start").isNotNull())
+    active = first_received(running, SESSION_KEY)
     runs = active.groupBy("hostname", "pid", "query_start").agg(
         F.min("sampled_at").alias("first_seen"),
         F.max("sampled_at").alias("last_seen"),
-        F.count_distinct("sampled_at").alias("sample_count"),
+        F.count("*").alias("sample_count"),
         F.max_by(F.struct("application_name", "query"), "sampled_at").alias("_last"),
     )
     return runs.select(

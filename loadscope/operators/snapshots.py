@@ -49,12 +49,12 @@ def snapshot_sessions(snapshots: DataFrame, fields: list[str] | None = None, hea
     """
     fields = list(fields or S.SESSION_FIELDS)
     header = list(header or ["source", "hostname", "timestamp"])
-    snaps = distinct_snapshots(snapshots, *[c for c in header if c not in ("source", "hostname", "timestamp")],
-                               *session_field_arrays(fields))
+    arrays = snapshots.select(*header, *session_field_arrays(fields))
     zipped = F.arrays_zip(*[F.col(f) for f in fields])
-    exploded = snaps.select(*header, F.posexplode(zipped).alias("position", "s"))
+    exploded = arrays.select(*header, F.posexplode(zipped).alias("position", "s"))
+    # Copies go last, so a filter on the sessions runs before the shuffle and only what it keeps is moved.
     return exploded.select(*header, F.col("position").cast("int").alias("position"),
-                           *[F.col(f"s.{f}").alias(f) for f in fields])
+                           *[F.col(f"s.{f}").alias(f) for f in fields]).distinct()
 
 
 def count_matching(array_col: str, predicate) -> Column:

@@ -1,9 +1,10 @@
 """Streaming jobs over the tables of a data folder.
 
-Each job reads its table as a stream (the folder's file of that name),
-runs until everything present is processed (``availableNow``) into a
-parquet sink with a checkpoint under ``spark.checkpoint.dir``, and returns
-the sink's contents.  Run the functions of ``loadscope.streaming`` with a
+Each job reads its table as a stream, runs until everything present is
+processed (``availableNow``) into a parquet sink with a checkpoint, and
+returns the sink's contents.  Given the same ``folder`` again, a job goes on
+where it stopped and adds only what is new; without one it starts afresh
+under ``spark.checkpoint.dir``.  Run the functions of ``loadscope.streaming`` with a
 processing-time trigger to keep them live.
 """
 
@@ -20,46 +21,46 @@ from loadscope.streaming.run import run_to_parquet
 from loadscope.streaming.sources import read_line_stream, read_load_stream, read_session_stream
 
 
-def _run(spark: SparkSession, df: DataFrame, job: str, output_mode: str = "append") -> DataFrame:
-    folder = job_folder(spark, job)
-    run_to_parquet(df, f"{folder}/sink", f"{folder}/checkpoint", output_mode=output_mode)
+def _run(spark: SparkSession, df: DataFrame, job: str, folder: str | None) -> DataFrame:
+    folder = folder or job_folder(spark, job)
+    run_to_parquet(df, f"{folder}/sink", f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/sink")
 
 
 def _lines(spark, data_dir):
-    return read_line_stream(spark, data_dir, "snapshot_lines.parquet")
+    return read_line_stream(spark, f"{data_dir}/snapshot_lines.parquet*")
 
 
-def stream_high_load_events(spark, data_dir):
+def stream_high_load_events(spark, data_dir, folder: str | None = None):
     """The busy-moments event list, kept live from the log-line stream."""
-    return _run(spark, feeds.high_load_event_feed(_lines(spark, data_dir)), "high-load-events")
+    return _run(spark, feeds.high_load_event_feed(_lines(spark, data_dir)), "high-load-events", folder)
 
 
-def stream_long_running_queries(spark, data_dir):
+def stream_long_running_queries(spark, data_dir, folder: str | None = None):
     """The long-running-query event list, kept live from the log-line stream."""
-    return _run(spark, feeds.long_running_query_feed(_lines(spark, data_dir)), "long-running-queries")
+    return _run(spark, feeds.long_running_query_feed(_lines(spark, data_dir)), "long-running-queries", folder)
 
 
-def stream_load_alerts(spark, data_dir):
+def stream_load_alerts(spark, data_dir, folder: str | None = None):
     """An alert row for each logged snapshot whose load passes the warning threshold."""
     rules = read_table(spark, data_dir, "severity_rules")
-    return _run(spark, feeds.load_alert_feed(_lines(spark, data_dir), rules), "load-alerts")
+    return _run(spark, feeds.load_alert_feed(_lines(spark, data_dir), rules), "load-alerts", folder)
 
 
-def stream_minute_timeseries(spark, data_dir):
+def stream_minute_timeseries(spark, data_dir, folder: str | None = None):
     """Per-source one-minute load and session means, each snapshot once, late data dropped."""
     snaps = ingest_snapshot_log(_lines(spark, data_dir))
-    return _run(spark, windows.minute_timeseries(snaps), "minute-timeseries")
+    return _run(spark, windows.minute_timeseries(snaps), "minute-timeseries", folder)
 
 
-def stream_hourly_peaks(spark, data_dir):
+def stream_hourly_peaks(spark, data_dir, folder: str | None = None):
     """Peak load and sessions per source over one-hour windows sliding every five minutes."""
     snaps = ingest_snapshot_log(_lines(spark, data_dir))
-    return _run(spark, windows.sliding_peaks(snaps), "hourly-peaks")
+    return _run(spark, windows.sliding_peaks(snaps), "hourly-peaks", folder)
 
 
-def stream_capture_snapshots(spark, data_dir):
+def stream_capture_snapshots(spark, data_dir, folder: str | None = None):
     """Snapshots built continuously from the raw session and load streams."""
-    sessions = read_session_stream(spark, data_dir, "session_samples.parquet")
-    loads = read_load_stream(spark, data_dir, "load_samples.parquet")
-    return _run(spark, capture_stream(sessions, loads), "capture")
+    sessions = read_session_stream(spark, f"{data_dir}/session_samples.parquet*")
+    loads = read_load_stream(spark, f"{data_dir}/load_samples.parquet*")
+    return _run(spark, capture_stream(sessions, loads), "capture", folder)

@@ -21,8 +21,8 @@ from loadscope.functions.time import utc_date
 # Fields a line must carry, non-null, to count as a snapshot.
 REQUIRED_FIELDS = ["timestamp", "hostname", "load_avg_1m", "active_query_count", "queries"]
 
-# ISO-8601 date and time with a zone, as the collector writes it.
-ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})$"
+# ISO-8601 date and time.  The collector writes a zone; a time without one is in UTC.
+ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
 
 # How the writer spells times: UTC with milliseconds and a Z.
 JSON_WRITE_OPTIONS = {
@@ -34,6 +34,9 @@ JSON_WRITE_OPTIONS = {
 # Envelope fields that must be JSON strings.
 TEXT_FIELDS = ["timestamp", "hostname", "service", "env", "source", "message"]
 
+# Envelope fields that must be JSON numbers.  The JSON reader also takes the string "NaN" for one.
+NUMBER_FIELDS = ["load_avg_1m", "load_avg_5m", "load_avg_15m", "active_query_count"]
+
 
 def json_value_kind(text: Column, field: str) -> Column:
     """First character of the value of top-level key ``field`` (``"`` for a string).
@@ -47,6 +50,18 @@ def json_value_kind(text: Column, field: str) -> Column:
     return F.regexp_extract(text, r'(?<!\\)"' + field + r'"\s*:\s*(.)', 1)
 
 
+def is_one_value(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value.
+
+    The JSON reader stops at the end of the first value and overlooks what
+    follows.  So the text is put where any further value or junk breaks the
+    JSON around it: before another key, and alone in an array.
+    """
+    before_key = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), "end int")["end"]
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<timestamp: string>>")
+    return before_key.isNotNull() & (F.size(alone) == 1)
+
+
 # The typed envelope with the time read as text, so it can be checked first.
 _TYPED = T.StructType(
     [T.StructField("timestamp", T.StringType())] + [f for f in S.SNAPSHOT.fields if f.name != "timestamp"]
@@ -79,12 +94,15 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     for f in TEXT_FIELDS:
         cond = F.col(f"_raw.{f}").isNotNull() & (json_value_kind(text, f) != F.lit('"'))
         wrong_type = wrong_type | cond
+    for f in NUMBER_FIELDS:
+        wrong_type = wrong_type | (F.col(f"_raw.{f}").isNotNull() & (json_value_kind(text, f) == F.lit('"')))
     ts_text = F.col("_raw.timestamp")
-    ts = F.when(ts_text.rlike(ISO_TIMESTAMP), ts_text.try_cast("timestamp"))
+    zoned = F.when(ts_text.rlike(r"T[0-9:.]+$"), F.concat(ts_text, F.lit("Z"))).otherwise(ts_text)
+    ts = F.when(ts_text.rlike(ISO_TIMESTAMP), zoned.try_cast("timestamp"))
     bad_time = ts_text.isNotNull() & ts.isNull()
     reason = (
         F.when(text.rlike(r"^\s*$"), F.lit("blank"))
-        .when(F.json_object_keys(text).isNull(), F.lit("not_json"))
+        .when(F.json_object_keys(text).isNull() | ~F.coalesce(is_one_value(text), F.lit(False)), F.lit("not_json"))
         .when(missing, F.lit("missing_field"))
         .when(wrong_type | bad_time, F.lit("bad_type"))
     )

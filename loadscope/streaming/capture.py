@@ -64,7 +64,9 @@ def capture_stream(
 
 def snapshots_from_groups(grouped: DataFrame, service: str, env: str, source_prefix: str) -> DataFrame:
     """Builds snapshot rows from per-sample arrays of raw sessions and load lines."""
-    ordered = F.array_sort(F.col("rows"))
+    # Sorted in a step of its own: inside the lambda below it would be sorted again for each element.
+    grouped = grouped.withColumn("rows", F.array_sort("rows"))
+    ordered = F.col("rows")
     first_copies = F.filter(
         ordered, lambda r, i: F.coalesce(F.get(ordered, i - 1)["pid"] != r["pid"], F.lit(True))
     )

@@ -10,7 +10,11 @@ from loadscope import schema as S
 
 def read_table_stream(spark: SparkSession, folder: str, schema, pattern: str = "*",
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """New parquet files of a folder as a stream; ``pattern`` selects file names."""
+    """New parquet files of a folder as a stream; ``pattern`` selects file names.
+
+    ``folder`` may itself be a pattern: ``/data/lines.parquet*`` reads a table
+    that is one file as well as one that is a folder of part files.
+    """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
