@@ -137,7 +137,7 @@ def _fit(rows: pa.Table) -> pa.Table:
     x = np.zeros((len(side), FEATURES + 1), dtype=np.float32)
     for i, (at, share) in enumerate(zip(rows["at"], rows["share"], strict=True)):
         x[i, at.values.to_numpy()] = share.values.to_numpy()
-    scale = np.maximum(x.std(axis=0), 1e-6)
+    scale = np.sqrt(np.maximum(np.einsum("ij,ij->j", x, x) / len(x) - x.mean(axis=0) ** 2, 1e-12))
     x /= scale * FEATURES**0.5
     x[:, -1] = scale[-1] = 1  # the bias
     share_of_side = np.where(side > 0, 0.5 / max(1, (side > 0).sum()), 0.5 / max(1, (side < 0).sum())).astype(np.float32)

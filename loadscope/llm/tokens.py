@@ -22,9 +22,9 @@ from tokenizers import Tokenizer
 from loadscope.llm.word_arrays import span_hashes, text_bytes, text_runs
 
 #: An encoder starts anew when it remembers more pieces or tokens than this.
-REMEMBERED_PIECES = 3_000_000
-REMEMBERED_TOKENS = 30_000_000
-SLOTS = 1 << 22
+REMEMBERED_PIECES = 1_000_000
+REMEMBERED_TOKENS = 6_000_000
+SLOTS = 1 << 21
 
 _ASCII_LETTER = np.zeros(256, dtype=bool)
 _ASCII_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
