@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadscope.llm.tokens import encoder, tokenizer_file
+from loadscope.llm.tokens import TextEncoder, tokenizer_file
 
 #: Document ends wait until this many are there to choose from; packing then goes on until half are left.
 WAITING_PIECES = 8192
@@ -146,10 +146,9 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = _Packer(capacity, TaskContext.get().partitionId() << 33)
-        end = np.array([end_id], dtype=np.uint32)
+        texts, end = TextEncoder(tokenizer.value), np.array([end_id], dtype=np.uint32)
         for batch in batches:
             doc_ids, done = batch.column(0).to_pylist(), 0
-            texts = encoder(tokenizer.value)
             for numbers, starts in texts.runs(batch.column(1)):
                 ids = texts.ids(numbers)
                 for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):

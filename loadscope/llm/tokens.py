@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,6 +24,7 @@ from loadscope.llm.word_arrays import span_hashes, text_bytes, text_runs
 REMEMBERED_PIECES = 1_000_000
 REMEMBERED_TOKENS = 6_000_000
 SLOTS = 1 << 21
+PIECES_AT_ONCE = 2048
 
 _ASCII_LETTER = np.zeros(256, dtype=bool)
 _ASCII_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
@@ -63,6 +63,7 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and each thread would hold memory of its own
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._forget()
 
@@ -73,6 +74,15 @@ class TextEncoder:
         self._ids = np.zeros(0, dtype=np.uint32)
         self.starts = np.zeros(1, dtype=np.int64)
 
+    def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces and how many each has, in batches that keep the tokenizer's own objects few."""
+        ids, counts = [], []
+        for i in range(0, len(pieces), PIECES_AT_ONCE):
+            encoded = self._tokenizer.encode_batch_fast(pieces[i : i + PIECES_AT_ONCE], add_special_tokens=False)
+            ids.append(np.fromiter(chain.from_iterable(e.ids for e in encoded), dtype=np.uint32))
+            counts.append(np.fromiter(map(len, encoded), dtype=np.int64))
+        return np.concatenate(ids), np.concatenate(counts)
+
     def _numbers(self, hashes: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each piece's number in the memory; new pieces are encoded in one batch."""
         slots = (hashes % SLOTS).astype(np.int64)
@@ -84,10 +94,10 @@ class TextEncoder:
         if len(new):
             raw, at = data.tobytes(), missing[place[new]]
             spans = zip(offsets[at].tolist(), offsets[at + 1].tolist(), strict=True)
-            encoded = self._tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in spans], add_special_tokens=False)
+            encoded = self._encode([raw[a:b].decode() for a, b in spans])
             known[new] = np.arange(len(self.starts) - 1, len(self.starts) - 1 + len(new))
-            self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(e.ids for e in encoded), dtype=np.uint32))
-            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(e) for e in encoded]))
+            self._ids = np.append(self._ids, encoded[0])
+            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(encoded[1]))
             free = new[self._slots[slots[at]] == 0]
             own = (distinct[free] % SLOTS).astype(np.int64)
             self._slots[own], self._slot_numbers[own] = distinct[free], known[free]
@@ -118,12 +128,6 @@ class TextEncoder:
         return self._ids[np.arange(counts.sum()) + np.repeat(shift, counts)]
 
 
-@lru_cache(maxsize=1)
-def encoder(tokenizer_json: str) -> TextEncoder:
-    """This Python worker's encoder, kept from task to task."""
-    return TextEncoder(tokenizer_json)
-
-
 def tokenizer_file(path: str | None = None) -> str:
     """The content of a tokenizer file; by default the 50,000-token byte-level BPE in ``$TOKENIZER_DIR``.
 
@@ -143,8 +147,9 @@ def token_counts(
     tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_file(tokenizer_path))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TextEncoder(tokenizer.value)
         for batch in batches:
-            counts = [np.diff(tokens) for _, tokens in encoder(tokenizer.value).runs(batch.column(2))]
+            counts = [np.diff(tokens) for _, tokens in encoder.runs(batch.column(2))]
             n_tokens = pa.array(np.concatenate([np.zeros(0, dtype=np.int64), *counts]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), n_tokens], ["doc_id", "n_bytes", "n_tokens"])
 
