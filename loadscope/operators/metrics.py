@@ -8,12 +8,12 @@ aggregate reads.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadscope.functions.display import display_value, severity
 from loadscope.functions.time import epoch_floor, utc_date, utc_hour_of_day
-from loadscope.operators.snapshots import SNAPSHOT_KEY, distinct_snapshots
+from loadscope.operators.snapshots import SNAPSHOT_KEY, distinct_snapshots, in_spans
 
 DEFAULT_BUCKET_SECONDS = 60
 
@@ -69,11 +69,6 @@ def load_series_legend(snapshots: DataFrame, bucket_seconds: int = DEFAULT_BUCKE
     return series_summary(load_timeseries(snapshots, bucket_seconds), "avg_load")
 
 
-def rule(rules: DataFrame, metric: str) -> DataFrame:
-    """The single severity rule row of ``metric``."""
-    return rules.where(F.col("metric") == metric).select("warning", "critical", "display_decimals")
-
-
 def with_rule(df: DataFrame, rules: DataFrame, metric: str, **renames: str) -> DataFrame:
     """Attaches the severity rule of ``metric`` to every row of ``df``.
 
@@ -118,20 +113,14 @@ def current_query_count_tile(snapshots: DataFrame, rules: DataFrame) -> DataFram
 def peak_in_lookback(snapshots: DataFrame, metric: str, out: str, lookback_seconds: int = 3600) -> DataFrame:
     """Maximum of ``metric`` per source over ``(as_of - lookback, as_of]``.
 
-    ``as_of`` is the source's latest snapshot.  One aggregation finds it, a
-    join on ``source`` attaches it (one row per source, broadcast when small)
-    and a second aggregation takes the windowed maximum.  A maximum is the
-    same with or without repeated snapshots, so repeats are not removed and
-    the whole history is never shuffled: the window filter runs before the
-    only aggregation over the snapshots.
+    ``as_of`` is the source's latest snapshot.  A maximum is the same with or
+    without repeated snapshots, so repeats are not removed.
     """
     snaps = snapshots.select("source", "timestamp", metric)
-    latest = snaps.groupBy("source").agg(F.max("timestamp").alias("as_of"))
-    window_start = F.col("as_of") - F.make_dt_interval(secs=F.lit(lookback_seconds))
-    recent = snaps.join(latest, "source").where(
-        (F.col("timestamp") > window_start) & (F.col("timestamp") <= F.col("as_of"))
-    )
-    return recent.groupBy("source", "as_of").agg(F.max(metric).alias(out))
+    latest = snaps.groupBy("source").agg(F.max("timestamp").alias("span_end"))
+    after = F.timestamp_micros(F.unix_micros("span_end") - int(lookback_seconds * 1_000_000) + 1)
+    recent = in_spans(snaps, latest.withColumn("span_start", after))
+    return recent.groupBy("source", F.col("span_end").alias("as_of")).agg(F.max(metric).alias(out))
 
 
 def peak_load_last_hour(snapshots: DataFrame, lookback_seconds: int = 3600, decimals: int = 1) -> DataFrame:
@@ -226,12 +215,6 @@ def duplicate_snapshot_report(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def peak_rows(df: DataFrame, partition: list[str], order: list[Column]) -> DataFrame:
-    """The first row of each partition under ``order``."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
 def coverage_by_day(snapshots: DataFrame) -> DataFrame:
     """Snapshot count and first and last time per host and UTC day."""
     snaps = snapshots.select("hostname", "timestamp").distinct()

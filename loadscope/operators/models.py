@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from loadscope.functions.time import epoch_floor
 from loadscope.operators.snapshots import distinct_snapshots
+from loadscope.session import stored
 
 SEED = 7
 # Held-out data is whole stretches of this many seconds, so that neighbouring samples are never on both sides.
@@ -93,6 +94,7 @@ def load_regime_clusters(snapshots: DataFrame, k: int = 3) -> DataFrame:
         F.avg("load_avg_1m").alias("_ml"), F.stddev_pop("load_avg_1m").alias("_sl"),
         F.avg("active_query_count").alias("_mq"), F.stddev_pop("active_query_count").alias("_sq"),
     )
+    per_host = stored(per_host, "host-levels")
     n = F.greatest(F.size("_waits"), F.lit(1))
     feats = snaps.join(per_host, "hostname").select(
         "source", "hostname", "timestamp", "load_avg_1m", "active_query_count",

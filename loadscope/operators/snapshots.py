@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadscope import schema as S
+from loadscope.functions.time import epoch_floor
+from loadscope.session import stored
 
 SNAPSHOT_KEY = ["hostname", "timestamp"]
 HEADER = ["source", "hostname", "timestamp", "load_avg_1m", "active_query_count"]
@@ -35,6 +37,19 @@ def distinct_snapshots(snapshots: DataFrame, *columns) -> DataFrame:
     return snapshots.select(*base, *[_named(c) for c in columns]).distinct()
 
 
+def in_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """Rows of each source from ``span_start`` to ``span_end``, both included.
+
+    ``spans`` has one row per source.  It is stored first, so the history is
+    not shuffled where the spans are small enough to broadcast.  Where they
+    are not, the join is on source and hour, which spreads a large source.
+    """
+    hours = F.sequence(epoch_floor("span_start", 3600), epoch_floor("span_end", 3600), F.make_dt_interval(hours=F.lit(1)))
+    hourly = stored(spans.select("source", "span_start", "span_end", F.explode(hours).alias("_hour")), "spans")
+    joined = rows.withColumn("_hour", epoch_floor("timestamp", 3600)).join(hourly, ["source", "_hour"])
+    return joined.where(F.col("timestamp").between(F.col("span_start"), F.col("span_end"))).drop("_hour")
+
+
 def session_field_arrays(fields: list[str]) -> list[Column]:
     """Per-snapshot arrays of the given session fields, named after them."""
     return [F.col(f"queries.{f}").alias(f) for f in fields]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadscope.operators import diagnose, metrics, rankings
+from loadscope.operators import diagnose, metrics, rankings, shape_changes
 from loadscope.plans.sql_parts import DISTINCT_HEADER, SESSIONS, bucket, facet_ranking, severity, utc
 from loadscope.sources.tables import read_table
 
@@ -48,6 +48,11 @@ def query_shapes_in_bursts(spark, data_dir):
     return rankings.query_shapes_in_bursts(_snapshots(spark, data_dir))
 
 
+def daily_query_shape_changes(spark, data_dir):
+    """How much each query shape grew or shrank since the source's previous captured day."""
+    return shape_changes.daily_query_shape_changes(read_table(spark, data_dir, "snapshots"))
+
+
 def application_concurrency_peaks(spark, data_dir):
     """Most sessions each application held in one snapshot, and when."""
     return rankings.application_concurrency_peaks(_snapshots(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from loadscope.operators import joined_extracts
 from loadscope.session import job_folder
 from loadscope.sources import extracts, snapshot_log
 from loadscope.sources.tables import read_table
@@ -65,6 +66,11 @@ def extract_file_check(spark, data_dir):
     return extracts.read_extract_documents(read_table(spark, data_dir, "extract_files")).drop("_snaps")
 
 
+def join_extract_slices(spark, data_dir, root: str | None = None):
+    """Each host's saved extracts joined into continuous ones, with their load statistics."""
+    return joined_extracts.join_extract_slices(read_table(spark, data_dir, "extract_files"), root or job_folder(spark, "joined-extracts"))
+
+
 # Reference SQL for the log-line jobs, over the tables as views.
 
 _ISO = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})"

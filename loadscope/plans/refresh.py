@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadscope.operators import metrics, rankings, search
+from loadscope.operators.snapshots import session_field_arrays
 from loadscope.session import job_folder
 
 # Columns the ten widgets read, besides the snapshot key.
@@ -20,13 +21,8 @@ def shared_snapshots(spark: SparkSession, snapshots: DataFrame, start, end, fold
         rows = rows.where(F.col("timestamp") >= F.to_timestamp(F.lit(start)))
     if end is not None:
         rows = rows.where(F.col("timestamp") <= F.to_timestamp(F.lit(end)))
-    session_fields = [
-        F.transform("queries", lambda q: q.dropFields(*[
-            f for f in ("pid", "usename", "client_addr", "backend_uptime_sec", "transaction_duration_sec",
-                        "state", "wait_event", "query_preview", "backend_type")
-        ])).alias("queries")
-    ]
-    narrow = rows.select(*WIDGET_COLUMNS, *session_fields).distinct()
+    narrow = rows.select(*WIDGET_COLUMNS, *session_field_arrays(WIDGET_SESSION_FIELDS)).distinct()
+    narrow = narrow.select(*WIDGET_COLUMNS, F.arrays_zip(*WIDGET_SESSION_FIELDS).alias("queries"))
     narrow.write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
 

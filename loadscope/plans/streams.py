@@ -18,7 +18,7 @@ from loadscope.sources.tables import read_table
 from loadscope.streaming import feeds, windows
 from loadscope.streaming.capture import capture_stream
 from loadscope.streaming.run import run_to_parquet
-from loadscope.streaming.sources import read_line_stream, read_load_stream, read_session_stream
+from loadscope.streaming.sources import read_line_stream, read_load_stream, read_log_file_stream, read_session_stream
 
 
 def _run(spark: SparkSession, df: DataFrame, job: str, folder: str | None) -> DataFrame:
@@ -31,6 +31,17 @@ def _lines(spark, data_dir):
     return read_line_stream(spark, f"{data_dir}/snapshot_lines.parquet*")
 
 
+def ingest_log_files(spark, log_folder: str, log_sources: DataFrame, folder: str | None = None) -> DataFrame:
+    """Store the snapshots of rotated log files with their agent tags; a later call adds the new files."""
+    return _run(spark, feeds.tagged_snapshot_feed(read_log_file_stream(spark, log_folder), log_sources), "log-files", folder)
+
+
+def stream_tagged_snapshots(spark, data_dir, folder: str | None = None):
+    """Every valid log line as a typed snapshot with its host's agent tags, stored as it arrives."""
+    tagged = feeds.tagged_snapshot_feed(_lines(spark, data_dir), read_table(spark, data_dir, "log_sources"))
+    return _run(spark, tagged, "tagged-snapshots", folder)
+
+
 def stream_high_load_events(spark, data_dir, folder: str | None = None):
     """The busy-moments event list, kept live from the log-line stream."""
     return _run(spark, feeds.high_load_event_feed(_lines(spark, data_dir)), "high-load-events", folder)

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "loadscope", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -52,6 +52,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new job folder and read back.
+
+    A join then knows the table's true size before it starts, so a small one
+    is broadcast and the other side stays where it is.  The folder goes when
+    the Spark application ends.
+    """
+    spark = df.sparkSession
+    folder = job_folder(spark, job)
+    df.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def job_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the checkpoint root for one run of ``job``."""
     root = checkpoint_root(spark).rstrip("/")

@@ -68,15 +68,16 @@ def read_exported_arrays(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def parse_json_array(text) -> "F.Column":
-    """The snapshots of one JSON array text; null when the text is anything but one valid array.
+def parse_json_array(text, element: str | T.DataType = S.SNAPSHOT) -> "F.Column":
+    """The elements of one JSON array text, as snapshots or another type; null when the text is anything but one valid array.
 
     The JSON reader would take a bare object for an array and overlook text
     after the end.  As the value of a key with another key behind it, the
     array has to be one and has to end.
     """
     col = F.col(text) if isinstance(text, str) else text
-    framed = T.StructType([T.StructField("array", T.ArrayType(S.SNAPSHOT)), T.StructField("end", T.IntegerType())])
+    element = T.StringType() if element == "string" else element
+    framed = T.StructType([T.StructField("array", T.ArrayType(element)), T.StructField("end", T.IntegerType())])
     parsed = F.from_json(F.concat(F.lit('{"array":'), col, F.lit(',"end":1}')), framed, {"timeZone": "UTC", "mode": "PERMISSIVE"})
     return F.get(F.filter(F.array(parsed), lambda p: p["end"].isNotNull()), 0)["array"]
 

@@ -174,8 +174,9 @@ def snapshot_log_lines(snapshots: DataFrame) -> DataFrame:
 
 
 def append_snapshot_log(lines: DataFrame, root: str) -> None:
-    """Appends lines as text files under ``root/source=<tag>/date=<UTC date>/``."""
-    out = lines.select(F.col("line").alias("value"), "source", utc_date("timestamp").cast("string").alias("date"))
+    """Appends lines as text files under ``root/source=<tag>/date=<UTC date>/``, a source's hour in one file."""
+    hourly = lines.repartition("source", F.floor(F.unix_seconds("timestamp") / 3600))
+    out = hourly.select(F.col("line").alias("value"), "source", utc_date("timestamp").cast("string").alias("date"))
     out.write.mode("append").partitionBy("source", "date").text(root)
 
 
@@ -255,14 +256,8 @@ def attach_log_source(lines: DataFrame, log_sources: DataFrame) -> DataFrame:
 def source_tag_drift(lines: DataFrame, log_sources: DataFrame) -> DataFrame:
     """Hosts whose agent tags lines with a source other than the one inside the lines."""
     valid = ingest_snapshot_log(lines).select("file_path", F.col("source").alias("written_source"))
-    tagged = attach_log_source(valid, log_sources)
+    tagged = attach_log_source(valid.groupBy("file_path", "written_source").agg(F.count("*").alias("n")), log_sources)
     drift = tagged.where(~F.col("written_source").eqNullSafe(F.col("config_source")))
     return drift.groupBy("log_path", F.col("config_hostname").alias("hostname"), "config_source", "written_source").agg(
-        F.count("*").alias("line_count")
+        F.sum("n").alias("line_count")
     )
-
-
-def tag_source(df: DataFrame, source: str, service: str, category: str = "database") -> DataFrame:
-    """Attaches the agent's tags to ingested rows."""
-    return df.withColumns({"agent_source": F.lit(source), "agent_service": F.lit(service),
-                           "sourcecategory": F.lit(category)})

@@ -33,15 +33,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
-
-
-def scan_activity(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
-    """Raw session rows landed from the collectors, as parquet or JSON lines."""
-    reader = spark.read.schema(S.RAW_SESSION)
-    return reader.json(location) if fmt == "json" else reader.parquet(location)
-
-
-def scan_load_lines(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
-    """Raw load lines landed from the collectors, as parquet or JSON lines."""
-    reader = spark.read.schema(S.LOAD_LINE)
-    return reader.json(location) if fmt == "json" else reader.parquet(location)

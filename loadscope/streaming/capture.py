@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loadscope import schema as S
 from loadscope.functions.loadavg import parse_loadavg
-from loadscope.functions.sessions import NO_CLIENT_ADDR, NO_WAIT_EVENT, NO_WAIT_EVENT_TYPE, QUERY_PREVIEW_CHARS
+from loadscope.functions.sessions import NO_CLIENT_ADDR, NO_WAIT_EVENT, NO_WAIT_EVENT_TYPE, query_preview
 from loadscope.functions.time import elapsed_seconds, truncate_to_millis
 from loadscope.operators.capture import (
     CLIENT_BACKEND,
@@ -42,7 +42,7 @@ def capture_stream(
     source_prefix: str = DEFAULT_SOURCE_PREFIX,
 ) -> DataFrame:
     """Snapshots built continuously from session and load streams."""
-    s = sessions.select(
+    s = sessions.withColumn("query", query_preview("query")).select(
         "hostname", "sampled_at",
         F.struct("pid", "received_at", *_RAW_FIELDS).alias("row"),
         F.lit(None).cast("struct<received_at:timestamp,loadavg:string>").alias("load"),
@@ -115,6 +115,6 @@ def _session_of(r) -> F.Column:
         row["state"].alias("state"),
         F.coalesce(row["wait_event_type"], F.lit(NO_WAIT_EVENT_TYPE)).alias("wait_event_type"),
         F.coalesce(row["wait_event"], F.lit(NO_WAIT_EVENT)).alias("wait_event"),
-        F.substring(row["query"], 1, QUERY_PREVIEW_CHARS).alias("query_preview"),
+        row["query"].alias("query_preview"),
         row["backend_type"].alias("backend_type"),
     )

@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from loadscope.functions.display import severity
 from loadscope.operators.metrics import with_rule
 from loadscope.operators.search import long_running_query_rows
-from loadscope.sources.snapshot_log import ingest_snapshot_log
+from loadscope.sources.snapshot_log import attach_log_source, ingest_snapshot_log
 
 LINE_KEY = ["file_path", "line_no"]
 
 
+def tagged_snapshot_feed(lines: DataFrame, log_sources: DataFrame) -> DataFrame:
+    """Valid lines as typed snapshots, with the tags that the log agent's configuration gives their folder.
+
+    Like the agent, it takes only files in a configured folder.
+    """
+    return attach_log_source(ingest_snapshot_log(lines), log_sources)
+
+
 def high_load_event_feed(lines: DataFrame, n: int = 50) -> DataFrame:
     """Valid lines with more than ``n`` sessions; late and repeated lines are kept."""
     snaps = ingest_snapshot_log(lines)

@@ -33,9 +33,9 @@ def read_log_file_stream(spark: SparkSession, folder: str, pattern: str = "*.log
     files that are complete when they appear (hourly files moved into the
     folder), not appended to in place.
     """
-    text = spark.readStream.option("pathGlobFilter", pattern).text(folder)
+    text = spark.readStream.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").text(folder)
     return text.select(
-        F.col("_metadata.file_path").alias("file_path"),
+        F.regexp_replace("_metadata.file_path", "^[a-z0-9]+:(//[^/]*)?", "").alias("file_path"),
         F.lit(None).cast("long").alias("line_no"),
         F.current_timestamp().alias("arrived_at"),
         "value",
