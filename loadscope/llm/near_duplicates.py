@@ -21,7 +21,7 @@ SLOTS = 1 << 20
 #: Bits that mark which documents share a bucket.  The marks take at most 8 MB however many documents there are;
 #: they only spare the others the second pass, so full marks cost time but no result.
 MARKS = 1 << 26
-#: A larger bucket is compared in parts of about this many documents, each pair of parts in a task of its own.
+#: A larger bucket is compared in parts of about this many documents.
 PART_DOCS = 1024
 
 
@@ -127,6 +127,36 @@ def _verified_links(percent: int):
     return links
 
 
+def _links(parts: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The links inside each part of a bucket (``band``, ``value``, ``deal``, ``part``), each pair compared on full sets."""
+    marked = texts.withColumn("mark", _mark("id"))
+    sets = marked.mapInArrow(_marked_sets(width, _marks(parts)), "id long, shingles binary")
+    return parts.join(sets, "id").groupBy("band", "value", "deal", "part").applyInArrow(_verified_links(percent), "a long, b long")
+
+
+def _strays(dealt: DataFrame, groups: DataFrame) -> DataFrame:
+    """What is left to compare in buckets of several parts, as parts for ``_links``.
+
+    Two documents of one group need no link between them.  So only those
+    outside the bucket's largest group, its strays, still meet the others:
+    each part of the strays is joined by each part of the whole bucket.
+    """
+    bucket = ["band", "value"]
+    members = dealt.where("parts > 1 and deal = 0").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    members = members.withColumn("component", F.coalesce("component", "id"))
+    sizes = members.groupBy(*bucket, "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy(*bucket).agg(F.max_by("component", F.struct("n", "component")).alias("largest"), (F.sum("n") - F.max("n")).alias("strays"))
+    members = members.join(largest.where("strays > 0"), bucket).withColumn("stray_parts", F.ceil(F.col("strays") / PART_DOCS).cast("int"))
+
+    def all_parts(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    own = F.pmod(F.xxhash64(F.lit(2), "id"), F.col("stray_parts")).cast("int")
+    asking = members.where("component <> largest").select("id", *bucket, own.alias("deal"), all_parts("parts").alias("part"))
+    asked = members.select("id", *bucket, all_parts("stray_parts").alias("deal"), "part")
+    return asking.union(asked).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of ``width``-word shingles overlap by ``percent`` or more.
 
@@ -136,10 +166,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
 
     Texts with the same set stand behind one of them.  The others share a
     bucket when a band of their signatures agrees; buckets with the same
-    members count once, and inside each bucket every pair is compared on full
+    members count once, and inside each bucket pairs are compared on full
     sets.  A bucket yields only the links that hold its groups together, never
     all pairs.
 
+    A large bucket is dealt into parts twice, by two hashes, and compared
+    within each part.  That joins a large group of similar texts as a whole,
+    so the work grows with its size and not with the square of it; what is
+    still outside the bucket's largest group then meets all others.
+
     Texts that are null or hold no word link with nothing.  A row without id
     links with nothing, has no component and is kept.  Rows that share an id
     are one document with several texts: it has the links of all of them.
@@ -148,6 +183,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     sketches = written(
         texts.mapInArrow(_sketches(width), "id long, n_shingles long, key_a long, key_b long, bands array<long>"), "sketches"
     )
+    texts = texts.where("id is not null")
     with_set = sketches.where("n_shingles > 0 and id is not null")
     same_set = with_set.groupBy("n_shingles", "key_a", "key_b", "bands").agg(F.min("id").alias("first"))
     copies = with_set.join(same_set.drop("bands"), ["n_shingles", "key_a", "key_b"]).where("id > first")
@@ -155,20 +191,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     members = same_set.select(F.col("first").alias("id"), F.posexplode("bands").alias("band", "value"))
     buckets = members.groupBy("band", "value").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who")).where("n > 1")
     buckets = buckets.groupBy("n", "who").agg(F.min(F.struct("band", "value")).alias("bucket")).select("n", "bucket.*")
-    parts = F.ceil(F.col("n") / PART_DOCS).cast("int")
-    candidates = (
+    deals = F.when(F.col("parts") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    dealt = (
         members.join(buckets, ["band", "value"])
-        .withColumns({"parts": parts, "part": F.pmod(F.xxhash64("id"), parts).cast("int")})
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .where("parts = 1 or other <> part")
-        .select("id", "band", "value", F.least("part", "other").alias("part_a"), F.greatest("part", "other").alias("part_b"))
+        .withColumn("parts", F.ceil(F.col("n") / PART_DOCS).cast("int"))
+        .select("id", "band", "value", "parts", F.explode(deals).alias("deal"))
+        .withColumn("part", F.pmod(F.xxhash64("deal", "id"), "parts").cast("int"))
     )
-    candidates = written(candidates, "candidates")
-    marked = texts.where("id is not null").withColumn("mark", _mark("id"))
-    sets = marked.mapInArrow(_marked_sets(width, _marks(candidates)), "id long, shingles binary")
-    links = candidates.join(sets, "id").groupBy("band", "value", "part_a", "part_b").applyInArrow(_verified_links(percent), "a long, b long")
+    dealt = written(dealt, "candidates")
+    groups = connected_components(_links(dealt, texts, width, percent).union(copies.select("id", "first")))
+    if not dealt.where("parts > 1").isEmpty():
+        strays = written(_strays(dealt, groups), "strays")
+        if not strays.isEmpty():
+            groups = connected_components(_links(strays, texts, width, percent).union(groups))
 
-    groups = connected_components(links.union(copies.select("id", "first")))
     least = F.coalesce("component", "id")
     return sketches.join(groups, sketches.id == groups.node, "left").select(
         F.col("id").alias("doc_id"), "n_shingles", least.alias("component_id"), F.coalesce(least == F.col("id"), F.lit(True)).alias("kept")

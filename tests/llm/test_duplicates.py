@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from loadscope.llm import near_duplicates as similar
 from loadscope.llm.components import connected_components
 from loadscope.llm.embeddings import similar_vectors
 from loadscope.llm.exact_duplicates import exact_duplicates
@@ -94,6 +95,25 @@ def test_a_large_group_of_similar_texts(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_strays_of_a_large_bucket(spark, monkeypatch):
+    """With parts of four texts, the pairs of smaller groups that are dealt apart are still found."""
+    monkeypatch.setattr(similar, "PART_DOCS", 4)
+    rng = random.Random(4)
+    shared = [f"w{i}" for i in range(100)]
+    rows = []
+    for _ in range(20):
+        text = shared[:80] + [f"own{rng.random()}" for _ in range(20)]  # groups are 67 % alike and share many buckets
+        for _ in range(rng.choice([1, 2, 2, 30])):
+            copy = list(text)
+            copy[rng.randrange(100)] = f"new{rng.random()}"
+            rows.append((len(rows), " ".join(copy)))
+    rng.shuffle(rows)
+    sets = {i: _shingles(t, 5) for i, t in rows}
+    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    found = {r.doc_id: r.component_id for r in near_duplicates(_docs(spark, rows)).collect()}
+    assert found == _smallest(sets, links)
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 12))
