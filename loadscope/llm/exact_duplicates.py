@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from loadscope.llm.tables import written
 
 #: Distinct text, in characters, that one bucket's table holds.
-TABLE_CHARS = 64 << 20
-ROWS_OUT = 20_000
+TABLE_CHARS = 32 << 20
+#: Rows that leave a task together: fewer where they carry their texts.
+ROWS_OUT, TEXTS_OUT = 20_000, 1000
 
 RECORDS = "text string, ids array<long>"
 SEATED = "row long, text string, first long, n long, keep_id long, keep_row long, group_size long"
@@ -33,10 +34,10 @@ def _merge_copies(table_chars: int):
 
     def rows(table: dict[str, list[int | None]]) -> Iterator[pa.RecordBatch]:
         texts = list(table)
-        for i in range(0, len(texts), ROWS_OUT):
-            ids = [sorted(table[t], key=_in_order) for t in texts[i : i + ROWS_OUT]]
+        for i in range(0, len(texts), TEXTS_OUT):
+            ids = [sorted(table[t], key=_in_order) for t in texts[i : i + TEXTS_OUT]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(texts[i : i + ROWS_OUT], pa.string()), pa.array(ids, pa.list_(pa.int64()))], ["text", "ids"]
+                [pa.array(texts[i : i + TEXTS_OUT], pa.string()), pa.array(ids, pa.list_(pa.int64()))], ["text", "ids"]
             )
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

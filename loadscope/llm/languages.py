@@ -104,9 +104,14 @@ def learn_languages(
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(at := np.flatnonzero(row), row[at]) for rows in sequence_shares(batch.column(2)) for row in rows]
-            columns = [pa.array([r[k] for r in rows], t) for k, t in ((0, pa.list_(pa.int32())), (1, pa.list_(pa.float32())))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["contest", "side", "at", "share"])
+            done = 0
+            for rows in sequence_shares(batch.column(2)):  # passed on a few at a time, which keeps the task small
+                row, at = np.nonzero(rows)
+                ends = pa.array(np.searchsorted(row, np.arange(len(rows) + 1)), pa.int32())
+                columns = [pa.ListArray.from_arrays(ends, pa.array(c)) for c in (at.astype(np.int32), rows[row, at])]
+                keys = batch.slice(done, len(rows))
+                yield pa.RecordBatch.from_arrays([keys.column(0), keys.column(1), *columns], ["contest", "side", "at", "share"])
+                done += len(rows)
 
     labelled = docs.where(F.col(lang_col).isNotNull() & _has_letter(text_col)).select(
         F.col(lang_col).alias("lang"), _spaced(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("draw")
