@@ -132,16 +132,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = docs.select(F.col(id_col).cast("long").alias("id"), single_spaced(F.col(text_col)).alias("text"))
     records = texts.mapInArrow(_merge_copies(table_chars), RECORDS)
     records = written(
-        records.select(
-            F.monotonically_increasing_id().alias("row"),
-            "text",
-            "ids",
-            F.sha2("text", 256).alias("text_sha256"),
-            F.length("text").alias("chars"),
-        ),
+        records.select(F.monotonically_increasing_id().alias("row"), "text", "ids", F.sha2("text", 256).alias("text_sha256")),
         "text-records",
     )
-    n_left, chars = records.agg(F.count("*"), F.sum("chars")).first()
+    room = F.sum(F.least(F.length("text"), F.lit(table_chars)))  # a text longer than a table has one to itself
+    n_left, chars = records.agg(F.count("*"), room).first()
     left = records.select("row", "text", F.element_at("ids", 1).alias("first"), F.size("ids").cast("long").alias("n"))
     levels: list[DataFrame] = []
     while not levels or n_left:
@@ -150,7 +145,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         level = written(dealt.mapInArrow(_seat(table_chars), SEATED), "text-buckets")
         levels.append(level.where("text is null"))
         left = level.where("text is not null").select("row", "text", "first", "n")
-        n_left, chars = left.agg(F.count("*"), F.sum(F.length("text"))).first()
+        n_left, chars = left.agg(F.count("*"), room).first()
     groups = reduce(DataFrame.union, levels).select("row", "keep_id", "keep_row", "group_size")
     return (
         records.select("row", "text_sha256", F.posexplode("ids").alias("place", "doc_id"))
