@@ -23,6 +23,8 @@ SLOTS = 1 << 20
 MARKS = 1 << 26
 #: A larger bucket is compared in parts of about this many documents.
 PART_DOCS = 1024
+#: So many sets leave a task together.
+SETS_OUT = 1000
 
 
 @cache
@@ -90,8 +92,10 @@ def _marked_sets(width: int, marks: np.ndarray):
         for batch in batches:
             mark = batch.column(2).to_numpy()
             batch = batch.filter(pa.array((marks[mark >> 3] >> (mark & 7).astype(np.uint8)) & 1 == 1))
-            packed = pa.array([s.tobytes() for s in shingle_sets(batch.column(1), width)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["id", "shingles"])
+            for i in range(0, len(batch), SETS_OUT):
+                some = batch.slice(i, SETS_OUT)
+                packed = pa.array([s.tobytes() for s in shingle_sets(some.column(1), width)], pa.binary())
+                yield pa.RecordBatch.from_arrays([some.column(0), packed], ["id", "shingles"])
 
     return sets
 
