@@ -1,16 +1,17 @@
 """How likely texts are under what the corpus teaches: a hierarchical Pitman-Yor model and plain token counts.
 
-The Pitman-Yor model has one restaurant whose dishes are words.  A new table
-there orders a word that is spelled byte by byte, so unseen words have a
-chance too.  Spelling has a restaurant for each context, the two bytes before;
+The Pitman-Yor model has a restaurant for each word, whose dishes are the words
+that follow it.  A new table there orders from a restaurant that all share, and
+a new table in that one orders a word that is spelled byte by byte, so unseen
+pairs and unseen words have a chance too.  Spelling has a restaurant for each context, the two bytes before;
 contexts that end in the same byte share a parent, and the parents share a
 root.  There are at most 65,536 such contexts, however large the corpus is, so
-the learned spelling table is bounded; word counts stay distributed.
+the learned spelling table is bounded; counts of words and pairs stay distributed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,14 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadscope.llm.tables import written
-from loadscope.llm.word_arrays import LOWER, SPACE, text_bytes, text_runs, words_of
+from loadscope.llm.word_arrays import LOWER, SPACE, mix, text_bytes, text_runs, words_of
 
 DISCOUNT, STRENGTH = 0.5, 1.0
 #: Seatings drawn before any counts, and those whose predictions are averaged.
 BURN_IN, SAMPLES = 4, 6
 #: Passes over the word restaurant; its total of tables settles at once, as most words have few.
 WORD_SWEEPS = 2
-LOG2_10 = float(np.log2(10))
+#: Passes over the restaurants of single words.  The first has one table for each pair; the next seats the guests by what it found.
+PAIR_SWEEPS = 2
+#: About this many word pairs are counted together.
+BUCKET_PAIRS = 1 << 21
 
 END = 0x0A
 _SYMBOLS = np.where(SPACE, 0x20, LOWER).astype(np.uint32)
@@ -76,9 +80,12 @@ def _count_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["near", "far", "symbol", "n"])
 
 
-def _tables(n: np.ndarray, new_weight: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+def _tables(n: np.ndarray, new_weight: np.ndarray, draw: Callable) -> np.ndarray:
     """Seat ``n`` customers of each dish one after the other and count their tables.
 
+    ``draw`` gets a number of customers and their chance to open a table:
+    ``binomial`` of a generator draws how many do, ``np.multiply`` expects it.
+
     A customer opens a table with a chance of ``new_weight`` against the seated
     customers less the discount of each table.  Once many are seated the chance
     hardly moves, so a sixteenth as many are then seated in one draw.
@@ -88,7 +95,7 @@ def _tables(n: np.ndarray, new_weight: np.ndarray, rng: np.random.Generator) ->
     while len(open_dishes):
         s, t, w = seated[open_dishes], tables[open_dishes], new_weight[open_dishes]
         party = np.minimum(np.maximum(1, s // 16), n[open_dishes] - s)
-        tables[open_dishes] = t + rng.binomial(party, w / (w + s - DISCOUNT * t))
+        tables[open_dishes] = t + draw(party, w / (w + s - DISCOUNT * t))
         seated[open_dishes] = s + party
         open_dishes = open_dishes[seated[open_dishes] < n[open_dishes]]
     return tables
@@ -106,11 +113,11 @@ def _seatings(root: np.ndarray):
         total, total_parent = np.zeros((256, 256)), np.zeros(256)
         for sweep in range(BURN_IN + SAMPLES):
             of_context = np.bincount(far, weights=tables, minlength=256)
-            tables = _tables(n, (STRENGTH + DISCOUNT * of_context[far]) * parent[symbol], rng)
+            tables = _tables(n, (STRENGTH + DISCOUNT * of_context[far]) * parent[symbol], rng.binomial)
             sent_up = np.bincount(symbol, weights=tables, minlength=256).astype(np.int64)
             served = np.flatnonzero(sent_up)
             parent_tables = np.zeros(256)
-            parent_tables[served] = _tables(sent_up[served], (STRENGTH + DISCOUNT * len(served)) * root[served], rng)
+            parent_tables[served] = _tables(sent_up[served], (STRENGTH + DISCOUNT * len(served)) * root[served], rng.binomial)
             new = STRENGTH + DISCOUNT * parent_tables.sum()
             parent = (sent_up - DISCOUNT * parent_tables + new * root) / (STRENGTH + sent_up.sum())
             if sweep >= BURN_IN:
@@ -157,6 +164,8 @@ def learn_bytes(docs: DataFrame, text_col: str = "text") -> ByteModel:
 BLOCKS = """block long, doc_ids array<long>, held_out array<boolean>, ends array<long>, words binary,
     hashes array<long>, counts array<long>, spelling array<float>"""
 WORD_START = 0x2020
+#: The end of a text counts as a word with this hash, which puts it first among a block's words.
+END_HASH = np.uint64(0)
 
 
 def _blocks(model):
@@ -164,6 +173,7 @@ def _blocks(model):
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         byte_model: ByteModel = model.value
+        end_spelling = byte_model.log_probs[byte_model.row_of[WORD_START], END]
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
             _, at = text_bytes(batch.column(2))
@@ -177,12 +187,14 @@ def _blocks(model):
                 runs = list(words_of(part.column(2)))
                 ends = np.cumsum(np.concatenate([np.diff(r.starts) for r in runs]))
                 held = part.column(1).to_numpy(zero_copy_only=False)
-                hashes, where, place = np.unique(np.concatenate([r.hashes for r in runs]), return_index=True, return_inverse=True)
-                learned = np.repeat(~held, np.diff(ends, prepend=0))
-                counts = np.bincount(place[learned], minlength=len(hashes))
+                all_hashes = np.insert(np.concatenate([r.hashes for r in runs]), ends, END_HASH)
+                all_spelling = np.insert(np.concatenate(spelling), ends, end_spelling)
+                ends += np.arange(1, len(ends) + 1)
+                hashes, where, place = np.unique(all_hashes, return_index=True, return_inverse=True)
+                counts = np.bincount(place[_learned(held, ends)], minlength=len(hashes))
                 packed = pa.compress(place.astype(np.int32).tobytes(), "zstd", asbytes=True)
                 lists = [part.column(0), part.column(1), pa.array(ends), pa.array([packed], pa.binary())]
-                lists += [pa.array(hashes.view(np.int64)), pa.array(counts), pa.array(np.concatenate(spelling)[where])]
+                lists += [pa.array(hashes.view(np.int64)), pa.array(counts), pa.array(all_spelling[where])]
                 one = [c if i == 3 else pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for i, c in enumerate(lists)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number]), *one], ["block", "doc_ids", "held_out", "ends", "words", "hashes", "counts", "spelling"]
@@ -192,66 +204,175 @@ def _blocks(model):
     return pack
 
 
+def _learned(held_out: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which words of a block belong to texts that are learned from."""
+    return np.repeat(~held_out, np.diff(ends, prepend=0))
+
+
+class Pairs(NamedTuple):
+    """The distinct pairs of neighbours in a block, sorted by hash; before a text's first word stands the end of another."""
+
+    hashes: np.ndarray
+    #: Places of both words in the block's list.
+    before: np.ndarray
+    word: np.ndarray
+    #: For each word of the block, the pair that it closes.
+    closed: np.ndarray
+
+
+def _pairs(packed: bytes, n_words: int, hashes: np.ndarray) -> Pairs:
+    words = np.frombuffer(pa.decompress(packed, 4 * n_words, "zstd", asbytes=True), dtype=np.int32)
+    before, hashes = np.append(np.int32(0), words[:-1]), hashes.view(np.uint64)
+    found, where, closed = np.unique(mix(hashes * np.uint64(0x9E3779B97F4A7C15))[before] + hashes[words], return_index=True, return_inverse=True)
+    return Pairs(found, before[where], words[where], closed)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values in few bytes: their first bytes, then their second ones, and so on, compressed."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * n, "zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.uint64).ravel()
+
+
+def _ask_for_pairs(buckets: int):
+    """Send each block's pairs, with their counts in learned texts, to the buckets of their hashes."""
+    width = np.uint64(2**64 // buckets + 1)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, held_out, ends, words, hashes in zip(*batch.columns, strict=True):
+                ends = ends.values.to_numpy()
+                pairs = _pairs(words.as_py(), int(ends[-1]), hashes.values.to_numpy())
+                learned = _learned(held_out.values.to_numpy(zero_copy_only=False), ends)
+                counts = np.bincount(pairs.closed[learned], minlength=len(pairs.hashes))
+                numbers, begins = np.unique(pairs.hashes // width, return_index=True)
+                spans = list(zip(begins, [*begins[1:], len(counts)], strict=True))
+                columns = [
+                    pa.array(numbers.astype(np.int64)),
+                    pa.array([block.as_py()] * len(spans)),
+                    pa.array([int(b - a) for a, b in spans]),
+                    pa.array([_packed(np.diff(pairs.hashes[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+                    pa.array([_packed(counts[a:b]) for a, b in spans], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "block", "size", "hashes", "counts"])
+
+    return ask
+
+
+def _count_pairs(asked: pa.Table) -> pa.Table:
+    """Answer each block with twice the total count of each of its pairs, and one more for one block of those that hold the pair."""
+    sizes = asked["size"].to_pylist()
+    hashes = np.concatenate([np.cumsum(_unpacked(h.as_py(), n)) for h, n in zip(asked["hashes"], sizes, strict=True)])
+    counts = np.concatenate([_unpacked(c.as_py(), n) for c, n in zip(asked["counts"], sizes, strict=True)])
+    _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+    totals = 2 * np.bincount(place, weights=counts).astype(np.int64)[place]
+    totals[first] += 1
+    answers = pa.array([_packed(t) for t in np.split(totals, np.cumsum(sizes)[:-1])], pa.binary())
+    return pa.table({"block": asked["block"], "bucket": asked["bucket"], "size": asked["size"], "totals": answers})
+
+
 class Corpus(NamedTuple):
     """Totals over the learned texts; each text's end counts as a word."""
 
-    texts: int
     tokens: int
     types: int
+    #: Guests and tables of the shared restaurant.
+    served: int
     tables: float
-    end_tables: float
-    end_spelling: float
-
-
-def _mean_tables(n: np.ndarray, spelling: np.ndarray, all_tables: float, seed: int) -> np.ndarray:
-    """The tables of each word in the word restaurant, averaged over seatings."""
-    rng, weight = np.random.default_rng(seed), (STRENGTH + DISCOUNT * all_tables) * 10.0 ** np.maximum(spelling, -300)
-    return sum(_tables(n, weight, rng) for _ in range(SAMPLES)) / SAMPLES
 
 
 def _seat_words(all_tables: float):
+    """Count the tables of each word in the shared restaurant, averaged over seatings."""
+
     def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, batch in enumerate(batches):
-            n, spelling = batch.column(1).to_numpy(), batch.column(2).to_numpy()
-            tables = _mean_tables(n, spelling, all_tables, k)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tables)], ["hashes", "n", "spelling", "tables"])
+            n, spelling = batch.column("served").to_numpy(), batch.column("spelling").to_numpy()
+            rng, weight = np.random.default_rng(k), (STRENGTH + DISCOUNT * all_tables) * 10.0 ** np.maximum(spelling, -300)
+            tables = sum(_tables(n, weight, rng.binomial) for _ in range(SAMPLES)) / SAMPLES
+            yield batch.set_column(batch.schema.get_field_index("tables"), "tables", pa.array(tables))
 
     return seat
 
 
+def _seated(words: DataFrame) -> tuple[DataFrame, Corpus]:
+    """Seat the guests of the shared restaurant; ``chance`` is a word's log10 probability there."""
+    words = written(words.withColumn("tables", F.lit(1.0)), "word-counts")
+    for sweep in range(WORD_SWEEPS + 1):
+        sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "served", "tables")]
+        types, tokens, served, tables = words.agg(F.count("*"), *sums).first()
+        if sweep < WORD_SWEEPS:
+            words = written(words.mapInArrow(_seat_words(tables), words.schema), "word-tables")
+    seats = F.col("served") - DISCOUNT * F.col("tables") + (STRENGTH + DISCOUNT * tables) * F.pow(F.lit(10.0), "spelling")
+    return words.withColumn("chance", F.log10(seats / (STRENGTH + served)).cast("float")), Corpus(tokens, types, served, tables)
+
+
+def _pair_seats(blocks: pa.Table, opened: np.ndarray, chance: np.ndarray) -> tuple[Pairs, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's pairs, their total counts, their tables, and whether this block is the one to report them.
+
+    The tables are those expected from what the words of the block had before:
+    the tables in their own restaurants and their chance in the shared one.
+    All blocks that hold a pair thus find the same number.
+    """
+    n_words = blocks["ends"][0].values[-1].as_py()
+    pairs = _pairs(blocks["words"][0].as_py(), n_words, blocks["hashes"][0].values.to_numpy())
+    totals = np.concatenate([_unpacked(a["totals"], a["size"]) for a in blocks["answers"][0].as_py()])
+    n, reports = (totals >> np.uint64(1)).astype(np.float64), (totals & np.uint64(1)).astype(bool)
+    weight = (STRENGTH + DISCOUNT * opened[pairs.before]) * 10.0 ** chance[pairs.word]
+    return pairs, n, np.where(n > 0, _tables(n, weight, np.multiply), 0.0), reports
+
+
+def _filled(found: pa.Table, column: str, rest: np.ndarray) -> np.ndarray:
+    """A column of the found words at their places in the block, and ``rest`` elsewhere."""
+    values = rest.astype(np.float64)
+    values[found["place"].to_numpy()] = found[column].to_numpy()
+    return values
+
+
+WORDS = "hashes long, n long, spelling float, opened double, served double, old_opened float, old_chance float"
+
+
+def _open_tables(blocks: pa.Table, found: pa.Table) -> pa.Table:
+    """For each word of a block: the tables in its own restaurant, and those that order it elsewhere, of the pairs reported here."""
+    hashes, counts, spelling = (blocks[c][0].values for c in ("hashes", "counts", "spelling"))
+    none = np.zeros(len(hashes))
+    opened, chance = _filled(found, "opened", none), _filled(found, "chance", none - np.inf)
+    pairs, _, tables, reports = _pair_seats(blocks, opened, chance)
+    own, elsewhere = (np.bincount(p[reports], weights=tables[reports], minlength=len(none)).astype(np.float64) for p in (pairs.before, pairs.word))
+    columns = [hashes, counts, spelling, own, elsewhere, opened.astype(np.float32), chance.astype(np.float32)]
+    return pa.table(columns, ["hashes", "n", "spelling", "opened", "served", "old_opened", "old_chance"])
+
+
 def _word_scores(corpus: Corpus):
-    """Sum each text's token scores in a block, given the corpus counts and tables of the block's distinct words."""
-    new, guests = np.log10(STRENGTH + DISCOUNT * corpus.tables), np.log10(STRENGTH + corpus.tokens)
+    """Sum each text's token scores in a block, given what the corpus knows of the block's distinct words and pairs."""
     whole = np.log10(corpus.tokens + 0.1 * (corpus.types + 1))
-
-    def log_prob(n: np.ndarray, tables: np.ndarray, spelling: np.ndarray) -> np.ndarray:
-        seated = np.log10(np.maximum(n - DISCOUNT * tables, 1e-300))
-        return np.where(n > 0, np.logaddexp2(seated * LOG2_10, (new + spelling) * LOG2_10) / LOG2_10, new + spelling) - guests
+    new = np.log10((STRENGTH + DISCOUNT * corpus.tables) / (STRENGTH + corpus.served))
 
     def score(blocks: pa.Table, found: pa.Table) -> pa.Table:
-        doc_ids, held_out, ends, spelling = (blocks[c].combine_chunks().flatten() for c in ("doc_ids", "held_out", "ends", "spelling"))
-        ends, spelling = ends.to_numpy(), spelling.to_numpy()
-        counts, tables = np.zeros(len(spelling), dtype=np.int64), np.zeros(len(spelling))
-        counts[found["place"].to_numpy()], tables[found["place"].to_numpy()] = found["n"].to_numpy(), found["tables"].to_numpy()
-        size = 4 * int(ends[-1])
-        packed = blocks["words"][0].as_buffer()
-        words = np.frombuffer(pa.decompress(packed, size, "zstd", asbytes=True) if size else b"", dtype=np.int32)
-        begins, n_tokens = np.append(0, ends[:-1]), np.diff(ends, prepend=0) + 1
-
-        def total(of_word: np.ndarray) -> np.ndarray:
-            sums = np.append(0, np.cumsum(of_word[words]))
+        ends, spelling = (blocks[c][0].values.to_numpy() for c in ("ends", "spelling"))
+        none = np.zeros(len(spelling))
+        counts, opened, chance = _filled(found, "n", none), _filled(found, "opened", none), _filled(found, "chance", new + spelling)
+        pairs, n, tables, _ = _pair_seats(blocks, _filled(found, "old_opened", none), _filled(found, "old_chance", none - np.inf))
+        ordered = np.log10(STRENGTH + DISCOUNT * opened)[pairs.before] + chance[pairs.word]
+        seated = np.log10(np.where(n > 0, n - DISCOUNT * tables, 1.0) + 10.0**ordered)
+        of_pair = np.where(n > 0, seated, ordered) - np.log10(STRENGTH + counts)[pairs.before]
+        begins, n_tokens = np.append(0, ends[:-1]), np.diff(ends, prepend=0)
+
+        def total(values: np.ndarray) -> np.ndarray:
+            sums = np.append(0, np.cumsum(values[pairs.closed]))
             return sums[ends] - sums[begins]
 
-        end_score = log_prob(np.array([corpus.texts]), np.array([corpus.end_tables]), np.array([corpus.end_spelling]))[0]
         return pa.table(
             {
-                "doc_id": doc_ids,
-                "held_out": held_out,
+                "doc_id": blocks["doc_ids"][0].values,
+                "held_out": blocks["held_out"][0].values,
                 "n_tokens": n_tokens,
-                "n_known": total(counts > 0) + (corpus.texts > 0),
+                "n_known": total((counts > 0)[pairs.word]),
                 "train_tokens": np.full(len(ends), corpus.tokens),
-                "base_score": total(np.log10(counts + 0.1)) + np.log10(corpus.texts + 0.1) - n_tokens * whole,
-                "score": total(log_prob(counts, tables, spelling)) + end_score,
+                "base_score": total(np.log10(counts + 0.1)[pairs.word]) - n_tokens * whole,
+                "score": total(of_pair),
             }
         )
 
@@ -264,34 +385,38 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     Returns a row for each row of ``docs``: ``n_tokens`` (words and the end of
     the text), ``n_known`` (tokens that the learned texts hold),
     ``train_tokens``, ``base_score`` (log10 probability under smoothed token
-    counts), ``score`` (log10 probability under the Pitman-Yor model) and
-    ``perplexity`` (of that model, for each token).  A null text counts as
-    empty; null and repeated ids are scored like any others.
-
-    Word counts never leave Spark's shuffles: each block of texts asks for the
-    counts of its own distinct words only.
+    counts), ``score`` (log10 probability under the Pitman-Yor model, each
+    word given the one before) and ``perplexity`` (of that model, for each
+    token).  A null text counts as empty; null and repeated ids are scored
+    like any others.
+
+    Counts never leave Spark's shuffles: each block of texts asks for those of
+    its own distinct words and pairs only.  Pairs travel as sorted hashes, many
+    to a row, and are answered in the same order.
     """
+    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
-    model = docs.sparkSession.sparkContext.broadcast(learn_bytes(rows.where("not held_out")))
+    model = spark.sparkContext.broadcast(learn_bytes(rows.where("not held_out")))
     blocks = written(rows.withColumn("text", _marked("text")).mapInArrow(_blocks(model), BLOCKS), "text-blocks")
 
-    words = F.posexplode(F.arrays_zip("hashes", "counts", "spelling")).alias("place", "word")
-    asked = blocks.select(F.col("block").alias("asker"), words).select("asker", "place", "word.*")
-    counted = asked.where("counts > 0").groupBy("hashes").agg(F.sum("counts").alias("n"), F.max("spelling").alias("spelling"))
-    seated = written(counted.withColumn("tables", F.lit(1.0)), "word-counts")
-    n_texts = blocks.agg(F.coalesce(F.sum(F.size(F.filter("held_out", lambda held: ~held))), F.lit(0))).first()[0]
-    end_tables, end_spelling = float(n_texts > 0), float(model.value.log_probs[model.value.row_of[WORD_START], END])
-    for sweep in range(WORD_SWEEPS + 1):
-        n_types, n_words, tables = seated.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("tables"), F.lit(0.0))).first()
-        corpus = Corpus(n_texts, n_words + n_texts, n_types + (n_texts > 0), tables + end_tables, end_tables, end_spelling)
-        if sweep < WORD_SWEEPS:
-            seated = written(seated.mapInArrow(_seat_words(corpus.tables), seated.schema), "word-tables")
-            if n_texts:
-                end_tables = float(_mean_tables(np.array([n_texts]), np.array([end_spelling]), corpus.tables, sweep)[0])
-    found = asked.select("asker", "place", "hashes").join(seated.drop("spelling"), "hashes").select("asker", "place", "n", "tables")
-
-    texts = blocks.select("block", "doc_ids", "held_out", "ends", "words", "spelling")
-    scored = texts.groupBy("block").cogroup(found.groupBy("asker")).applyInArrow(
+    n_tokens = blocks.agg(F.coalesce(F.sum(F.element_at("ends", -1)), F.lit(0))).first()[0]
+    pairs = blocks.select("block", "held_out", "ends", "words", "hashes").mapInArrow(
+        _ask_for_pairs(n_tokens // BUCKET_PAIRS + 2), "bucket long, block long, size long, hashes binary, counts binary"
+    )
+    answers = pairs.groupBy("bucket").applyInArrow(_count_pairs, "block long, bucket long, size long, totals binary")
+    answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "size", "totals"))).alias("answers"))
+    texts = blocks.join(written(answers, "pair-counts"), "block").groupBy("block")
+
+    asked = blocks.select(F.col("block").alias("asker"), F.posexplode("hashes").alias("place", "hashes"))
+    words = spark.createDataFrame([], WORDS + ", chance float")
+    for _ in range(PAIR_SWEEPS):
+        found = asked.join(words, "hashes").select("asker", "place", "opened", "chance")
+        opened = texts.cogroup(found.groupBy("asker")).applyInArrow(_open_tables, WORDS).groupBy("hashes")
+        sums = [F.sum("n").alias("n"), F.sum("opened").alias("opened"), F.round(F.sum("served")).cast("long").alias("served")]
+        words, corpus = _seated(opened.agg(*sums, *(F.max(c).alias(c) for c in ("spelling", "old_opened", "old_chance"))).where("n > 0"))
+    found = asked.join(words, "hashes").select("asker", "place", "n", "opened", "chance", "old_opened", "old_chance")
+
+    scored = texts.cogroup(found.groupBy("asker")).applyInArrow(
         _word_scores(corpus),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )

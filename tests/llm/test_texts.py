@@ -159,6 +159,17 @@ def test_scores(spark):
     assert score_texts(docs.where("false"), held).count() == 0
 
 
+def test_word_order_counts_in_scores(spark):
+    # Sentences made up for the test; the last two rows hold the same words in the usual order and out of it.
+    rng = random.Random(8)
+    parts = [["the", "a"], ["cat", "dog", "bird"], ["sat", "slept"], ["on", "under"], ["my", "your"], ["mat", "bed", "roof"]]
+    texts = [" ".join(rng.choice(p) for _ in range(3) for p in parts) for _ in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts), (100, "the cat sat on my mat"), (101, "mat my on sat cat the")], "doc_id long, text string")
+    found = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") >= 100).collect()}
+    assert found[100].base_score == pytest.approx(found[101].base_score)
+    assert found[100].perplexity < found[101].perplexity / 5
+
+
 def test_damaged_records_are_found(spark):
     # Archive records made up for the test, some of them deliberately changed, moved, lost or added.
     first = [(f, p, 10 * p, f"{f}{p}".encode()) for f in "ab" for p in range(40)] + [("b", 40, 400, None)]
