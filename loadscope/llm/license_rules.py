@@ -30,7 +30,8 @@ lgpl             | library     | (?:gnu )?library general public
 agpl-3.0         | agpl        | (?:gnu )?agpl{v}?3(?: 0)?
 agpl             | affero      | (?:gnu )?affero general public
 gfdl             | free        | gnu free documentation
-bsd-0            | bsd         | (?:zero clause|0 clause|0bsd) ?(?:bsd)?
+bsd-0            | clause      | (?:zero clause|0 clause) ?(?:bsd)?
+bsd-0            | 0bsd        | 0bsd ?(?:bsd)?
 bsd-2-clause     | bsd         | (?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd)
 bsd-3-clause     | bsd         | (?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd|three clause bsd)
 bsd-4-clause     | bsd         | (?:original bsd|bsd 4 clause|4 clause bsd|four clause bsd)
@@ -89,7 +90,7 @@ busl-1.1         | business    | business source
 elastic-2.0      | elastic     | elastic
 polyform         | polyform    | polyform [a-z]+
 llama            | llama       | llama ?[234]?(?: [0-9])? community
-openrail         | openrail    | (?:bigscience |creativeml )?open ?rail(?: m)?
+openrail         | rail        | (?:bigscience |creativeml )?open ?rail(?: m)?
 """
 
 #: priority | confidence | pattern around the name
