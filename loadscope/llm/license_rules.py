@@ -125,6 +125,12 @@ def _fields(table: str) -> list[list[str]]:
     return [[cell.strip() for cell in line.split(" | ")] for line in table.strip().splitlines()]
 
 
+def license_hints() -> str:
+    """A pattern for what every rule's match holds: the fixed part of its form, or the whole passage."""
+    parts = [max(form.split("{name}"), key=len).strip() for _, _, form in _fields(FORMS)]
+    return "(?<![^ ])(?:" + "|".join([*parts, *(passage[-1] for passage in _fields(PASSAGES))]) + ")"
+
+
 def license_rules() -> list[tuple[int, float, str, str, str]]:
     """Every rule as priority, confidence, label, keyword and pattern, the highest priority first."""
     rules = [

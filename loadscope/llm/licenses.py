@@ -8,15 +8,13 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadscope.llm.license_rules import license_rules
+from loadscope.llm.license_rules import license_hints, license_rules
 
 #: Phrases that always count, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 #: A character that is part of a word: digits, ASCII letters and everything beyond ASCII.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
-#: A text with none of these parts holds no signature.
-HINTS = r"(?i)licen[sc]e|unlicense|public domain|permission|redistribut|copyright|reserved|confidential|altered|advertising|endorse|unencumbered"
 
 _RULE = "array<struct<priority: int, confidence: double, label: string, keyword: string, pattern: string>>"
 
@@ -93,7 +91,8 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     spaced = F.concat(F.regexp_replace(text, WORD.replace("[", "[^", 1) + "+", " "), F.lit(" "))
     words = F.ltrim(F.regexp_replace(F.translate(spaced, string.ascii_uppercase, string.ascii_lowercase), " +", " "))
     phrases = _literal([(0, 1.0, label, phrase.split()[0], phrase) for phrase, label in PHRASES.items()])
-    marked = docs.withColumns({"n_words": F.regexp_count(text, F.lit(WORD + "+")).cast("long"), "_words": F.when(text.rlike(HINTS), words).otherwise("")})
+    marked = docs.withColumns({"n_words": F.regexp_count(text, F.lit(WORD + "+")).cast("long"), "_words": words})
+    marked = marked.withColumn("_words", F.when(F.col("_words").rlike(license_hints()), F.col("_words")).otherwise(""))
     found = marked.withColumns({"phrases": _detections(F.col("_words"), phrases), "detections": _detections(F.col("_words"), _literal(license_rules()))})
 
     def plain(spans: Column) -> Column:

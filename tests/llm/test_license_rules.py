@@ -5,6 +5,7 @@ import re
 from re import _parser as parser
 
 from loadscope.llm.license_rules import license_rules
+from loadscope.llm.licenses import scan_licenses
 
 
 def _example(parts, rng) -> str:
@@ -38,3 +39,10 @@ def test_every_match_holds_the_keyword():
     for _, _, label, keyword, pattern in license_rules():
         texts = examples(pattern, 50)
         assert texts and all(keyword in text for text in texts), (label, keyword, pattern)
+
+
+def test_every_rule_finds_a_text_that_holds_only_its_match(spark):
+    texts = [text for *_, pattern in license_rules() for text in examples(pattern, 2)]
+    texts += ["Available under CC BY 4.0", "Released under the GPL v2", "Distributed under MIT", "This is in the public\ndomain, is in the public\ndomain"]
+    found = scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert [r.text for r in found.where("size(detections) = 0").collect()] == []
