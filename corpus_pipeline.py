@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadscope.llm.exact_duplicates import exact_duplicates, single_spaced
-from loadscope.llm.languages import UNDETERMINED, learn_languages, predict_languages
+from loadscope.llm.languages import UNDETERMINED, has_letter, learn_languages, predict_languages
 from loadscope.llm.mixing import mix_sources
 from loadscope.llm.near_duplicates import near_duplicates
 from loadscope.llm.packing import pack_documents
@@ -19,10 +19,12 @@ from loadscope.llm.tables import written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any language (no text, or no letter in it), and fill in missing labels."""
-    guessed = predict_languages(docs.withColumnRenamed("lang", "_lang"), learn_languages(docs))
-    known = guessed.where(F.col("lang_pred") != UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("_lang", "lang_pred")).select(*docs.columns)
+    """Drop documents without any language (no text, or no letter in it), and fill in missing labels.
+
+    Labels stay missing if no document has one to learn from.
+    """
+    guessed = predict_languages(docs.where(has_letter("text")).withColumnRenamed("lang", "_lang"), learn_languages(docs))
+    return guessed.withColumn("lang", F.coalesce("_lang", F.nullif("lang_pred", F.lit(UNDETERMINED)))).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -77,7 +77,8 @@ def _spaced(text_col: str) -> Column:
     return F.concat(F.lit(" "), F.coalesce(F.col(text_col), F.lit("")), F.lit(" "))
 
 
-def _has_letter(text_col: str) -> Column:
+def has_letter(text_col: str) -> Column:
+    """Whether a text has any letter; false for null."""
     return F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
 
 
@@ -113,7 +114,7 @@ def learn_languages(
                 yield pa.RecordBatch.from_arrays([keys.column(0), keys.column(1), *columns], ["contest", "side", "at", "share"])
                 done += len(rows)
 
-    labelled = docs.where(F.col(lang_col).isNotNull() & _has_letter(text_col)).select(
+    labelled = docs.where(F.col(lang_col).isNotNull() & has_letter(text_col)).select(
         F.col(lang_col).alias("lang"), _spaced(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("draw")
     )
     sample, names = _sample(labelled, per_language)
@@ -205,7 +206,7 @@ def predict_languages(docs: DataFrame, model: Model, text_col: str = "text") ->
         found = list(predict(texts))
         return pa.StructArray.from_arrays([pa.array([x[k] for x in found], t) for k, t in ((0, pa.string()), (1, pa.float64()))], ["lang", "score"])
 
-    known = _has_letter(text_col) if families else F.lit(False)
+    known = has_letter(text_col) if families else F.lit(False)
     guess = language(_spaced(text_col)) if families else F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     return (
         docs.withColumn("_guess", guess)
