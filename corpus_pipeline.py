@@ -47,8 +47,18 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids in sequences of 1,024, one row for each piece of a document."""
-    return pack_documents(docs)
+    """Token ids in sequences of 1,024, one row for each piece of a document.
+
+    Spark reads files by size, so the documents are first put back in the
+    order in which they were written; sequence numbers then follow the mix.
+    """
+    written_at = {
+        "_part": F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long"),
+        "_file": F.col("_metadata.file_name"),
+        "_row": F.col("_metadata.row_index"),
+    }
+    placed = docs.select("doc_id", "text", *(c.alias(name) for name, c in written_at.items()))
+    return pack_documents(placed.repartitionByRange(*written_at).sortWithinPartitions(*written_at))
 
 
 STAGES = [

@@ -1,9 +1,21 @@
 """Stages of the corpus pipeline on small rows."""
 
-from corpus_pipeline import keep_known_languages
+from pyspark.sql import functions as F
+
+from corpus_pipeline import keep_known_languages, pack
+from loadscope.llm.tables import written
 
 
 def test_documents_without_labels_stay(spark):
     rows = [(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "quelques mots", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [1, 4]
+
+
+def test_sequences_follow_the_order_of_the_files(spark):
+    # Later files are larger, so Spark reads them first.  Each document fills a sequence and more.
+    text = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), 1500 + 300 * F.col("id")), lambda i: F.hash(i, "id").cast("string")))
+    docs = spark.range(24).select(F.col("id").alias("doc_id"), text.alias("text")).repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id")
+    full = pack(spark, written(docs, "ordered"), "").where("length = 1024").orderBy("sequence_id")
+    order = [r.doc_id for r in full.select("doc_id").collect()]
+    assert set(order) == set(range(24)) and order == sorted(order)
