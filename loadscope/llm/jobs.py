@@ -13,6 +13,7 @@ from loadscope.llm.licenses import scan_licenses
 from loadscope.llm.mixing import mix_sources
 from loadscope.llm.near_duplicates import near_duplicates
 from loadscope.llm.packing import pack_documents
+from loadscope.llm.quality import learn_quality, predict_quality
 from loadscope.llm.tokens import token_counts
 
 
@@ -81,3 +82,10 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is under models learned from nine tenths of them."""
     return score_texts(_table(spark, data_dir, "documents"), _fold("doc_id", 10) == 0)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good every document is, as learned from four fifths of the labelled ones."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", (_fold("doc_id", 5) == 0).alias("held_out"))
+    scored = predict_quality(docs, learn_quality(docs.where("not held_out"), _table(spark, data_dir, "labels")), score_col="score")
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
