@@ -168,17 +168,20 @@ def _trace(rows: pa.Array, after: pa.Array, state: pa.Array, prior: pa.Array) ->
 
 
 def _faults(turns: DataFrame) -> DataFrame:
-    """Add each row's first fault: ``blank``, ``duplicate``, ``truncated`` or null."""
-    same = F.sha2(F.concat(F.length("role").cast("string"), F.lit(":"), "role", "text"), 256)
-    keyed = turns.withColumn("same", same)
-    repeated = keyed.groupBy("conv_id", "same").agg(F.min("place").alias("first_place"), F.count("*").alias("n")).where("n > 1").drop("n")
-    found = keyed.join(written(repeated, "repeated-turns"), ["conv_id", "same"], "left").drop("same")
-    return found.withColumn(
-        "fault",
-        F.when(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), "blank")
-        .when(F.col("place") > F.col("first_place"), "duplicate")
-        .when(~F.col("text").rlike(r"[.!?][\x20\x09-\x0D]*\z"), "truncated"),
+    """``conv_id, turn, role, place, fault``: each row's first fault (``blank``, ``duplicate``, ``truncated`` or null), without its text."""
+    read = turns.select(
+        "conv_id",
+        "turn",
+        "role",
+        "place",
+        F.sha2(F.concat(F.length("role").cast("string"), F.lit(":"), "role", "text"), 256).alias("same"),
+        (~F.col("text").rlike(r"[^\x20\x09-\x0D]")).alias("blank"),
+        (~F.col("text").rlike(r"[.!?][\x20\x09-\x0D]*\z")).alias("unfinished"),
     )
+    repeated = read.groupBy("conv_id", "same").agg(F.min("place").alias("first_place"), F.count("*").alias("n")).where("n > 1").drop("n")
+    found = read.join(written(repeated, "repeated-turns"), ["conv_id", "same"], "left")
+    fault = F.when(F.col("blank"), "blank").when(F.col("place") > F.col("first_place"), "duplicate").when(F.col("unfinished"), "truncated")
+    return found.select("conv_id", "turn", "role", "place", fault.alias("fault"))
 
 
 def _row_letter() -> Column:
@@ -204,9 +207,10 @@ def repair_conversations(conversations: DataFrame, chunk_rows: int = CHUNK_ROWS)
     and ``audit``: the edits in order, K(eep), D(elete), R(erole) and I(nsert).
     Of equally cheap repairs, the one whose audit sorts first is taken.
     """
-    turns = _faults(ordered_turns(conversations))
+    turns = ordered_turns(conversations)
+    checked = written(_faults(turns), "checked-turns")
     chunk = F.floor(F.col("place") / chunk_rows)
-    letters = turns.select("conv_id", "place", chunk.alias("chunk"), _row_letter().alias("row"))
+    letters = checked.select("conv_id", "place", chunk.alias("chunk"), _row_letter().alias("row"))
     rows = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "row"))), lambda r: r["row"]), "")
     chunks = written(letters.groupBy("conv_id", "chunk").agg(F.min("place").alias("first_place"), rows.alias("rows")), "turn-chunks")
 
@@ -221,7 +225,7 @@ def repair_conversations(conversations: DataFrame, chunk_rows: int = CHUNK_ROWS)
     around = [F.coalesce("after", F.lit(0)), F.coalesce("state", F.lit(START)), F.coalesce("prior", F.lit(""))]
     edits = F.arrow_udf(_trace, "edits string, cost long, illegal long")("ended", *around)
     traced = written(parts.select("conv_id", "chunk", "first_place", edits.alias("t")).select("*", "t.*").drop("t"), "turn-edits")
-    return _repaired(turns, traced), _account(turns, traced)
+    return _repaired(turns, traced), _account(checked, traced)
 
 
 def _repaired(turns: DataFrame, traced: DataFrame) -> DataFrame:
@@ -234,8 +238,8 @@ def _repaired(turns: DataFrame, traced: DataFrame) -> DataFrame:
     return letters.select("conv_id", "place", "step", role.alias("role"), F.when(F.col("letter").isin("U", "A"), "").otherwise(F.col("text")).alias("text"))
 
 
-def _account(turns: DataFrame, traced: DataFrame) -> DataFrame:
-    counted = turns.groupBy("conv_id").agg(
+def _account(checked: DataFrame, traced: DataFrame) -> DataFrame:
+    counted = checked.groupBy("conv_id").agg(
         F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).cast("long").alias("gaps"),
         *(F.count_if(F.col("fault") == fault).alias(fault) for fault in ("blank", "duplicate", "truncated")),
     )
