@@ -54,38 +54,45 @@ class Model(NamedTuple):
 SHAPES = Model((FEATURES + 1, HIDDEN), (HIDDEN, GATES), (HIDDEN, GATES), (GATES,), (HIDDEN + 1,))
 
 
+def _features(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """A row for each passage, the bytes between two neighbouring ``cuts``."""
+    n = len(cuts) - 1
+    found = np.zeros((n, FEATURES), dtype=np.float32)
+    if not len(data):
+        return found
+    place = np.repeat(np.arange(n), np.diff(cuts))
+    classes, inside = _CLASS_OF[data], place[1:] == place[:-1]
+    pairs = (place[:-1] * 256 + classes[:-1] * 16 + classes[1:])[inside]
+    found[:, :256] = np.bincount(pairs, minlength=n * 256).reshape(-1, 256)
+    found /= np.maximum(found.sum(axis=1, keepdims=True), 1)
+    space = SPACE[data]
+    begins = np.flatnonzero(~space & np.append(True, space[:-1] | ~inside))
+    ends = np.flatnonzero(~space & np.append(space[1:] | ~inside, True)) + 1
+    home, hashes = place[begins], span_hashes(data, begins, ends)
+    words = np.maximum(np.bincount(home, minlength=n), 1)
+    order = np.lexsort((hashes, home))
+    new = np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(home[order]) != 0))[: len(order)]
+    found[:, 256] = np.bincount(home[order][new], minlength=n) / words
+    found[:, 257] = np.minimum(np.bincount(home, ends - begins, minlength=n) / words, 50) / 50
+    return found
+
+
 def passages(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For some texts at a time: the features of all their passages, and where each text's begin.
 
     A text has a passage for each 1,024 bytes or part of them; an empty or
-    null text has one without any feature.
+    null text has one without any feature.  Very long texts are read a
+    thousand passages at a time.
     """
     raw, at = text_bytes(texts)
     for first, end in text_runs(at):
-        data, edges = raw[at[first] : at[end]], at[first : end + 1] - at[first]
-        sizes = np.diff(edges)
-        counts = np.maximum(1, -(-sizes // PASSAGE_BYTES))
-        begins = np.concatenate([[0], np.cumsum(counts)])
-        text_of = np.repeat(np.arange(len(sizes)), sizes)
-        passage_of = begins[text_of] + (np.arange(len(data)) - edges[text_of]) // PASSAGE_BYTES
-        found = np.zeros((begins[-1], FEATURES), dtype=np.float32)
-        if len(data):
-            classes = _CLASS_OF[data]
-            inside = passage_of[1:] == passage_of[:-1]
-            pairs = (passage_of[:-1] * 256 + classes[:-1] * 16 + classes[1:])[inside]
-            found[:, :256] = np.bincount(pairs, minlength=begins[-1] * 256).reshape(-1, 256)
-            found /= np.maximum(found.sum(axis=1, keepdims=True), 1)
-            apart = np.append(text_of[1:] != text_of[:-1], True)
-            space = SPACE[data]
-            starts = np.flatnonzero(~space & np.append(True, space[:-1] | apart[:-1]))
-            stops = np.flatnonzero(~space & (np.append(space[1:], True) | apart)) + 1
-            place = passage_of[starts]
-            words = np.maximum(np.bincount(place, minlength=begins[-1]), 1)
-            order = np.lexsort((hashes := span_hashes(data, starts, stops), place))
-            new = np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(place[order]) != 0))[: len(order)]
-            found[:, 256] = np.bincount(place[order][new], minlength=begins[-1]) / words
-            found[:, 257] = np.minimum(np.bincount(place, stops - starts, minlength=begins[-1]) / words, 50) / 50
-        yield found, begins
+        edges = at[first : end + 1]
+        counts = np.maximum(1, -(-np.diff(edges) // PASSAGE_BYTES))
+        begins = np.append(0, np.cumsum(counts))
+        cuts = np.repeat(edges[:-1], counts) + (np.arange(begins[-1]) - np.repeat(begins[:-1], counts)) * PASSAGE_BYTES
+        cuts = np.append(cuts, edges[-1])
+        blocks = [cuts[i : i + 1025] for i in range(0, begins[-1], 1024)]
+        yield np.vstack([_features(raw[block[0] : block[-1]], block - block[0]) for block in blocks]), begins
 
 
 def _score(model: Model, found: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
