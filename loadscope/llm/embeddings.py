@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -156,6 +157,20 @@ def _compare(cosine: float, kind: str):
     return compare
 
 
+def _linked(distinct: DataFrame, cosine: float, kind: str) -> DataFrame:
+    """How many vectors each of these (all of one length) is linked with, and links that hold its group together."""
+    reach, n = float(np.sqrt(2 - 2 * cosine)), distinct.count()
+    axes = principal_axes(distinct, "vector") if n else np.zeros((1, 1))
+    schema = T.StructType([*distinct.schema, T.StructField("cell", T.ArrayType(T.IntegerType())), T.StructField("at", T.ArrayType(T.DoubleType()))])
+    placed = distinct.mapInArrow(_cells(axes, reach), schema)
+    ordered = placed.repartitionByRange(max(1, -(-n // BLOCK_VECTORS)), "cell", "id").sortWithinPartitions("cell", "id")
+    blocks = written(ordered.mapInArrow(_pack_blocks, BLOCKS), "vector-blocks")
+    pairs = _near_intervals(blocks, reach)
+    sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("block_a", "block_b"))))
+    compared = sides.join(blocks.select("block", "ids", "copies", "vectors"), "block").groupBy("block_a", "block_b")
+    return written(compared.applyInArrow(_compare(cosine, kind), "id long, links long, to long"), "vector-links")
+
+
 def similar_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Link all vectors whose cosine is at least ``cosine`` (above 0), computed in double precision.
 
@@ -167,28 +182,19 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_
     wide as the distance that the cosine allows, and cut into intervals; see
     ``_near_intervals`` for the join.  Equal vectors stand behind one of them.
 
-    Vectors that are null, hold a null, infinite or not-a-number component or
-    only zeros, or differ in length from the commonest usable vector link with
-    nothing, as do rows without id.  Rows that share an id share a component.
+    Vectors of different lengths are never alike; each length present (one for
+    each embedding model) is joined on its own.  Vectors that are null, hold a
+    null, infinite or not-a-number component or only zeros link with nothing,
+    as do rows without id.  Rows that share an id share a component.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     kind = "float32" if rows.schema["vector"].dataType.elementType.typeName() == "float" else "float64"
     if kind == "float64":
         rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     usable = rows.where(F.col("id").isNotNull() & _usable(F.col("vector")))
-    commonest = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    usable = usable.where(F.size("vector") == (commonest["size"] if commonest else 0))
     distinct = written(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).select("id", "copies", "vector"), "vectors")
-    reach, n = float(np.sqrt(2 - 2 * cosine)), distinct.count()
-    axes = principal_axes(distinct, "vector") if n else np.zeros((1, 1))
-    schema = T.StructType([*distinct.schema, T.StructField("cell", T.ArrayType(T.IntegerType())), T.StructField("at", T.ArrayType(T.DoubleType()))])
-    placed = distinct.mapInArrow(_cells(axes, reach), schema)
-    ordered = placed.repartitionByRange(max(1, -(-n // BLOCK_VECTORS)), "cell", "id").sortWithinPartitions("cell", "id")
-    blocks = written(ordered.mapInArrow(_pack_blocks, BLOCKS), "vector-blocks")
-    pairs = _near_intervals(blocks, reach)
-    sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("block_a", "block_b"))))
-    compared = sides.join(blocks.select("block", "ids", "copies", "vectors"), "block").groupBy("block_a", "block_b")
-    links = written(compared.applyInArrow(_compare(cosine, kind), "id long, links long, to long"), "vector-links")
+    lengths = sorted(row[0] for row in distinct.select(F.size("vector")).distinct().collect())
+    links = reduce(DataFrame.union, [_linked(distinct.where(F.size("vector") == length), cosine, kind) for length in lengths or [0]])
 
     direct = links.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
     copies = usable.join(distinct.select("vector", F.col("id").alias("first"), "copies"), "vector")

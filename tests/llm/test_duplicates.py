@@ -120,7 +120,8 @@ def test_similar_vectors(spark):
     rows = [(int(i), (base[i % 60] + rng.normal(size=12) * (i % 4) * 0.15).tolist()) for i in range(300)]
     rows += [(400, rows[5][1]), (401, rows[5][1]), (402, (np.array(rows[5][1]) * 1e30).tolist())]
     odd = [(500, None), (501, [0.0] * 12), (502, [float("nan")] * 12), (503, [None] * 12), (504, [float("inf")] * 12), (505, [1.0] * 3), (506, [])]
-    found = {r.vec_id: r for r in similar_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")).collect()}
+    shorter = [(600, [1.0, 0.0]), (601, [2.0, 0.1]), (602, [0.0, 1.0]), (603, [3.0] * 13), (604, [1.0] * 13)]
+    found = {r.vec_id: r for r in similar_vectors(spark.createDataFrame(rows + odd + shorter, "vec_id long, embedding array<double>")).collect()}
     x = np.array([v for _, v in rows])
     x /= np.linalg.norm(x, axis=1)[:, None]
     near = x @ x.T >= 0.9
@@ -130,6 +131,7 @@ def test_similar_vectors(spark):
     assert near.any()
     assert {i: (found[i].n_links, found[i].component_id) for i in ids} == {i: (int(n), expected[i]) for i, n in zip(ids, near.sum(axis=1), strict=True)}
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, _ in odd)
+    assert [(found[i].n_links, found[i].component_id) for i, _ in shorter] == [(1, 600), (1, 600), (0, 602), (1, 603), (1, 603)]
 
 
 def test_empty_tables(spark):
