@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal places a tile may show; a rule asking for another number is an error.
-MAX_DISPLAY_DECIMALS = 9
+# Decimal digits that a double holds; rounding to more places changes nothing.
+MAX_DIGITS = 17
 
 
 def _col(c) -> Column:
@@ -34,15 +34,15 @@ def display_value(value, decimals) -> Column:
     """``value`` rounded half away from zero to ``decimals`` places.
 
     ``decimals`` may be a column, as display precision comes from a rules
-    table; Spark's ``round`` needs a constant scale, so each allowed precision
-    gets its own branch.  Without a rule (null) there is no display value; a
-    number of places outside 0 to 9 raises an error.
+    table; Spark's ``round`` needs a constant scale, so each precision gets its
+    own branch.  Negative places round to tens, hundreds and so on.  Without a
+    rule (null) there is no display value.
     """
     v = _col(value)
     if not isinstance(decimals, Column):
         return F.round(v, int(decimals))
-    result = F.when(decimals.isNull(), F.lit(None).cast("double"))
-    for places in range(MAX_DISPLAY_DECIMALS + 1):
+    step = F.pow(F.lit(10.0), -decimals)
+    result = F.when(decimals < 0, F.round(v / step) * step)
+    for places in range(MAX_DIGITS):
         result = result.when(decimals == places, F.round(v, places))
-    message = F.concat(F.lit("display decimals must be 0 to 9, not "), decimals.cast("string"))
-    return result.otherwise(F.raise_error(message).cast("double"))
+    return result.when(decimals.isNotNull(), v)

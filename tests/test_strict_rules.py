@@ -59,11 +59,11 @@ def test_a_redelivered_row_keeps_its_execution(spark, small):
     assert observed_query_runtimes(earlier.union(row)).count() == 1
 
 
-def test_unsupported_decimals_are_an_error(spark):
+def test_any_number_of_decimals_gives_a_value(spark):
     rules = spark.createDataFrame([(1.25, 1), (1.25, None)], "v double, d int")
     assert [r[0] for r in rules.select(display_value("v", F.col("d"))).collect()] == [1.3, None]
-    with pytest.raises(Exception, match="display decimals"):
-        spark.createDataFrame([(1.25, 12)], "v double, d int").select(display_value("v", F.col("d"))).collect()
+    odd = spark.createDataFrame([(1234.56789012345678, 12), (1250.0, -2), (0.1, 40)], "v double, d int")
+    assert [r[0] for r in odd.select(display_value("v", F.col("d"))).collect()] == [1234.567890123457, 1300.0, 0.1]
 
 
 def test_every_application_gets_a_weight(spark, small):
