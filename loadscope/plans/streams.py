@@ -13,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadscope.session import job_folder
-from loadscope.sources.snapshot_log import ingest_snapshot_log
+from loadscope.sources.snapshot_log import drop_empty_lines, ingest_snapshot_log
 from loadscope.sources.tables import read_table
 from loadscope.streaming import feeds, windows
 from loadscope.streaming.capture import capture_stream
-from loadscope.streaming.run import run_to_parquet
-from loadscope.streaming.sources import read_line_stream, read_load_stream, read_log_file_stream, read_session_stream
+from loadscope.streaming.current import LastHourPeaks, current_rows, save_changes
+from loadscope.streaming.growing_files import read_growing_files
+from loadscope.streaming.replay import replay
+from loadscope.streaming.run import run_batches, run_to_parquet
+from loadscope.streaming.sources import read_line_stream, read_load_stream, read_session_stream
 
 
 def _run(spark: SparkSession, df: DataFrame, job: str, folder: str | None) -> DataFrame:
@@ -32,8 +35,13 @@ def _lines(spark, data_dir):
 
 
 def ingest_log_files(spark, log_folder: str, log_sources: DataFrame, folder: str | None = None) -> DataFrame:
-    """Store the snapshots of rotated log files with their agent tags; a later call adds the new files."""
-    return _run(spark, feeds.tagged_snapshot_feed(read_log_file_stream(spark, log_folder), log_sources), "log-files", folder)
+    """Store the snapshots of log files with their agent tags; a later call adds new files and new lines of old ones."""
+    return _run(spark, feeds.tagged_snapshot_feed(feeds.log_line_feed(read_growing_files(spark, log_folder)), log_sources), "log-files", folder)
+
+
+def follow_log_files(spark, log_folder: str, folder: str | None = None) -> DataFrame:
+    """Store every finished, non-empty line of log files that keep growing; a later call adds the new lines."""
+    return _run(spark, drop_empty_lines(read_growing_files(spark, log_folder)), "log-lines", folder)
 
 
 def stream_tagged_snapshots(spark, data_dir, folder: str | None = None):
@@ -59,15 +67,34 @@ def stream_load_alerts(spark, data_dir, folder: str | None = None):
 
 
 def stream_minute_timeseries(spark, data_dir, folder: str | None = None):
-    """Per-source one-minute load and session means, each snapshot once, late data dropped."""
-    snaps = ingest_snapshot_log(_lines(spark, data_dir))
-    return _run(spark, windows.minute_timeseries(snaps), "minute-timeseries", folder)
+    """Per-source one-minute load and session means, each snapshot once, data later than a minute dropped.
+
+    The lines are replayed in the order in which they arrived.
+    """
+    folder = folder or job_folder(spark, "minute-timeseries")
+
+    def start(lines):
+        series = windows.minute_timeseries(ingest_snapshot_log(lines))
+        return run_to_parquet(series, f"{folder}/sink", f"{folder}/checkpoint", available_now=False, processing_time="0 seconds")
+
+    replay(read_table(spark, data_dir, "snapshot_lines"), f"{folder}/lines", start)
+    return spark.read.parquet(f"{folder}/sink")
 
 
 def stream_hourly_peaks(spark, data_dir, folder: str | None = None):
-    """Peak load and sessions per source over one-hour windows sliding every five minutes."""
-    snaps = ingest_snapshot_log(_lines(spark, data_dir))
-    return _run(spark, windows.sliding_peaks(snaps), "hourly-peaks", folder)
+    """Peak load and sessions per source over one-hour windows sliding every five minutes, open windows included."""
+    folder = folder or job_folder(spark, "hourly-peaks")
+    peaks = windows.sliding_peaks(ingest_snapshot_log(_lines(spark, data_dir)))
+    run_batches(peaks, save_changes(f"{folder}/sink"), f"{folder}/checkpoint", output_mode="update")
+    return current_rows(spark, f"{folder}/sink", ["source", "window_start", "window_end"])
+
+
+def stream_last_hour_peaks(spark, data_dir, folder: str | None = None):
+    """Per source, peak load and sessions in the hour up to its latest logged snapshot, however late its lines arrive."""
+    folder = folder or job_folder(spark, "last-hour-peaks")
+    peaks = LastHourPeaks(f"{folder}/sink")
+    run_batches(ingest_snapshot_log(_lines(spark, data_dir)), peaks.save, f"{folder}/checkpoint")
+    return peaks.read(spark)
 
 
 def stream_capture_snapshots(spark, data_dir, folder: str | None = None):

@@ -71,3 +71,16 @@ def job_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the checkpoint root for one run of ``job``."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{job}-{uuid.uuid4().hex}"
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` in which Spark has finished writing a table."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run made."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -13,6 +13,11 @@ from loadscope.sources.snapshot_log import attach_log_source, ingest_snapshot_lo
 LINE_KEY = ["file_path", "line_no"]
 
 
+def log_line_feed(lines: DataFrame) -> DataFrame:
+    """Lines of followed log files in the form of stored ones: a file has no line numbers, and a line arrives when it is read."""
+    return lines.select("file_path", F.lit(None).cast("long").alias("line_no"), F.current_timestamp().alias("arrived_at"), "value")
+
+
 def tagged_snapshot_feed(lines: DataFrame, log_sources: DataFrame) -> DataFrame:
     """Valid lines as typed snapshots, with the tags that the log agent's configuration gives their folder.
 

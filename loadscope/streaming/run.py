@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 
@@ -19,3 +21,12 @@ def run_to_parquet(df: DataFrame, sink: str, checkpoint: str, available_now: boo
     if available_now:
         query.awaitTermination()
     return query
+
+
+def run_batches(df: DataFrame, save: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append") -> None:
+    """Hands everything present to ``save`` batch by batch, with the batch's number, and stops.
+
+    After a failure ``save`` can get the last batch again, under the same number.
+    """
+    writer = df.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint).outputMode(output_mode)
+    writer.trigger(availableNow=True).start().awaitTermination()

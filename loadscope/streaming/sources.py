@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadscope import schema as S
 
@@ -26,22 +25,6 @@ def read_line_stream(spark: SparkSession, folder: str, pattern: str = "*", **kw)
     return read_table_stream(spark, folder, S.SNAPSHOT_LINE, pattern, **kw)
 
 
-def read_log_file_stream(spark: SparkSession, folder: str, pattern: str = "*.log") -> DataFrame:
-    """Rotated snapshot log files read as a stream of text lines.
-
-    A file stream reads each file once, so the log must be rotated into
-    files that are complete when they appear (hourly files moved into the
-    folder), not appended to in place.
-    """
-    text = spark.readStream.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").text(folder)
-    return text.select(
-        F.regexp_replace("_metadata.file_path", "^[a-z0-9]+:(//[^/]*)?", "").alias("file_path"),
-        F.lit(None).cast("long").alias("line_no"),
-        F.current_timestamp().alias("arrived_at"),
-        "value",
-    )
-
-
 def read_session_stream(spark: SparkSession, folder: str, pattern: str = "*", **kw) -> DataFrame:
     return read_table_stream(spark, folder, S.RAW_SESSION, pattern, **kw)
 
