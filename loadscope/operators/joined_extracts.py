@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadscope import schema as S
 from loadscope.functions.time import epoch_floor
 from loadscope.operators.metrics import exact_mean
-from loadscope.operators.sequences import last_marked_at_or_before, with_previous
 from loadscope.session import stored
-from loadscope.sources.extracts import parse_json_array, read_extract_documents
-from loadscope.sources.snapshot_log import ingest_snapshot_log, snapshot_json
+from loadscope.sources.extracts import parse_json_array, write_json_arrays
+from loadscope.sources.snapshot_log import ingest_snapshot_log
 
 EXTRACT = ["hostname", "start_minute"]
 
@@ -22,12 +21,13 @@ def slice_snapshots(extracts: DataFrame) -> DataFrame:
     return ingest_snapshot_log(elements)
 
 
-def covered_minutes(slices: DataFrame) -> DataFrame:
-    """Every minute of each host that a slice covers, with the first minute of the unbroken run it is in."""
-    span = F.sequence("first_minute", "last_minute", F.make_dt_interval(mins=F.lit(1)))
-    minutes = with_previous(slices.select("hostname", F.explode(span).alias("minute")).distinct(), ["hostname"], "minute")
-    breaks = F.col("prev_minute").isNull() | (F.unix_seconds("minute") - F.unix_seconds("prev_minute") > 60)
-    return last_marked_at_or_before(minutes, ["hostname"], "minute", breaks, "start_minute").select("hostname", "minute", "start_minute")
+def joined_slices(slices: DataFrame) -> DataFrame:
+    """Add ``start_minute``: the first minute of the unbroken run of covered minutes that each slice is part of."""
+    earlier = Window.partitionBy("hostname").orderBy("first_minute", "last_minute", "file_name")
+    covered = F.max("last_minute").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    breaks = covered.isNull() | (F.unix_seconds("first_minute") - F.unix_seconds(covered) > 60)
+    marked = slices.withColumn("begins", F.when(breaks, F.col("first_minute")))
+    return marked.withColumn("start_minute", F.max("begins").over(earlier)).drop("begins")
 
 
 def join_extract_slices(extracts: DataFrame, root: str) -> DataFrame:
@@ -42,28 +42,21 @@ def join_extract_slices(extracts: DataFrame, root: str) -> DataFrame:
     """
     found = stored(slice_snapshots(extracts).withColumn("minute", epoch_floor("timestamp", 60)), "slice-snapshots")
     slices = found.groupBy("file_name", "hostname").agg(F.min("minute").alias("first_minute"), F.max("minute").alias("last_minute"))
-    minutes = stored(covered_minutes(slices), "covered-minutes")
+    slices = stored(joined_slices(slices), "joined-slices")
 
     rest = [f for f in S.SNAPSHOT_FIELDS if f not in ("hostname", "timestamp")]
-    once = found.groupBy("hostname", "timestamp", "minute").agg(F.min_by(F.struct(*rest), F.struct("file_name", "position")).alias("s"))
-    snaps = stored(once.select("hostname", "timestamp", "minute", "s.*").join(minutes, ["hostname", "minute"]), "joined-snapshots")
+    placed = found.join(slices.select("file_name", "hostname", "start_minute"), ["file_name", "hostname"])
+    once = placed.groupBy("hostname", "timestamp", "start_minute").agg(F.min_by(F.struct(*rest), F.struct("file_name", "position")).alias("s"))
+    snaps = stored(once.select(*EXTRACT, "timestamp", "s.*"), "joined-snapshots")
     stats = snaps.groupBy(*EXTRACT).agg(
-        F.max("minute").alias("end_minute"),
         F.count("*").alias("snapshot_count"),
         F.min("load_avg_1m").alias("min_load"),
         F.max("load_avg_1m").alias("max_load"),
         exact_mean(F.col("load_avg_1m"), F.count("*")).alias("avg_load"),
-        F.min("timestamp").alias("first_time"),
-        F.max("timestamp").alias("last_time"),
     )
-    counts = slices.withColumnRenamed("first_minute", "minute").join(minutes, ["hostname", "minute"]).groupBy(*EXTRACT).agg(F.count("*").alias("slice_count"))
-    stats = stored(stats.join(counts, EXTRACT), "joined-extracts")
+    counts = slices.groupBy(*EXTRACT).agg(F.max("last_minute").alias("end_minute"), F.count("*").alias("slice_count"))
 
-    ends = snaps.withColumn("line", snapshot_json(snaps)).join(stats.select(*EXTRACT, "first_time", "last_time"), EXTRACT)
-    opening = F.when(F.col("timestamp") == F.col("first_time"), "[").otherwise(",")
-    closing = F.when(F.col("timestamp") == F.col("last_time"), "]").otherwise("")
-    rows = ends.select("hostname", F.date_format("start_minute", "yyyyMMdd'T'HHmm").alias("start"), "timestamp", F.concat(opening, "line", closing).alias("value"))
-    files = rows.repartition("hostname", "start").sortWithinPartitions("hostname", "start", "timestamp")
-    files.drop("timestamp").write.partitionBy("hostname", "start").text(f"{root}/arrays")
-    read_extract_documents(extracts).where("not is_valid").select("file_name").write.text(f"{root}/rejected")
-    return stats.select(*EXTRACT, "end_minute", "slice_count", "snapshot_count", "min_load", "max_load", "avg_load")
+    named = snaps.withColumns({"host": F.col("hostname"), "start": F.date_format("start_minute", "yyyyMMdd'T'HHmm")})
+    write_json_arrays(named, ["host", "start"], f"{root}/arrays")
+    extracts.where(parse_json_array("value", "string").isNull()).select("file_name").write.text(f"{root}/rejected")
+    return counts.join(stats, EXTRACT).select(*EXTRACT, "end_minute", "slice_count", "snapshot_count", "min_load", "max_load", "avg_load")

@@ -1,70 +1,75 @@
 """Interval extracts: snapshots saved as JSON array documents.
 
-An extract is one JSON array of snapshot objects, one element per line, for
-one source and a span of time.  Exports are written one file per source and
-UTC hour by the ordinary text writer: each element is a row, and the array
-brackets and commas are part of the first, middle and last rows, so no file
-is ever assembled in memory.
+An extract is one JSON array of snapshot objects, one element per line.  The
+ordinary text writer writes it: each element is a row, and the array's
+brackets and commas are part of the rows.  Rows are dealt to tasks by ranges
+of their order, so an array of any length is spread over part files; read in
+the order of their names, they are one JSON array.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadscope import schema as S
 from loadscope.functions.time import epoch_floor
-from loadscope.sources.snapshot_log import snapshot_json
+from loadscope.session import stored
+from loadscope.sources.snapshot_log import ingest_snapshot_log, snapshot_json
 
 HOUR_SECONDS = 3600
 
 
-def array_rows(snapshots: DataFrame) -> DataFrame:
-    """Rows of the export files: ``source, hour_key, element_no, text``.
+def write_json_arrays(snapshots: DataFrame, group: list[str], root: str) -> None:
+    """Write the snapshots of each ``group`` as one JSON array, by time and host, in a folder per group.
 
-    ``hour_key`` is hours since the epoch.  Within a source and hour the
-    elements follow timestamp then hostname; the first opens the array and the
-    last closes it.
+    ``snapshots`` has no repeats.  ``group`` are columns beside the snapshot's
+    own fields; they name the folders.
     """
-    snaps = snapshots.select(*S.SNAPSHOT_FIELDS).distinct()
-    keyed = snaps.select(
-        "source", "timestamp", "hostname",
-        (F.unix_seconds(epoch_floor("timestamp", HOUR_SECONDS)) / HOUR_SECONDS).cast("long").alias("hour_key"),
-        snapshot_json(snaps).alias("line"),
-    )
-    group = ["source", "hour_key"]
-    ordered = Window.partitionBy(*group).orderBy("timestamp", "hostname")
-    whole = Window.partitionBy(*group)
-    numbered = keyed.withColumn("element_no", F.row_number().over(ordered)).withColumn(
-        "element_count", F.count("*").over(whole)
-    )
-    text = F.concat(
-        F.when(F.col("element_no") == 1, F.lit("[")).otherwise(F.lit(",")),
-        F.col("line"),
-        F.when(F.col("element_no") == F.col("element_count"), F.lit("]")).otherwise(F.lit("")),
-    )
-    return numbered.select("source", "hour_key", "element_no", "element_count", text.alias("text"))
+    order = F.struct("timestamp", "hostname")
+    ends = stored(snapshots.groupBy(*group).agg(F.min(order).alias("_first"), F.max(order).alias("_last")), "array-ends")
+    rows = snapshots.select(*group, order.alias("_at"), snapshot_json(snapshots).alias("_line")).join(ends, group)
+    opening = F.when(F.col("_at") == F.col("_first"), "[").otherwise(",")
+    closing = F.when(F.col("_at") == F.col("_last"), "]").otherwise("")
+    lines = rows.select(*group, "_at", F.concat(opening, "_line", closing).alias("value"))
+    ordered = lines.repartitionByRange(*group, "_at").sortWithinPartitions(*group, "_at")
+    ordered.drop("_at").write.mode("overwrite").partitionBy(*group).text(root)
+
+
+def read_json_arrays(spark: SparkSession, root: str, group: str) -> DataFrame:
+    """The arrays below ``root``, each put together from its part files: the columns of ``group`` (as DDL) and ``value``."""
+    parts = spark.read.schema(f"value string, {group}").text(root, wholetext=True)
+    keys = [c for c in parts.columns if c != "value"]
+    texts = F.array_sort(F.collect_list(F.struct(F.col("_metadata.file_name").alias("name"), "value")))
+    joined = parts.select(*keys, "value", "_metadata").groupBy(*keys).agg(texts.alias("parts"))
+    return joined.select(*keys, F.regexp_replace(F.array_join(F.col("parts.value"), ""), r"\n$", "").alias("value"))
+
+
+#: Stands for an empty source in a folder name, which cannot be empty.
+EMPTY_SOURCE = '""'
 
 
 def export_json_arrays(snapshots: DataFrame, root: str) -> None:
-    """Writes one JSON array file per source and hour under ``root/source=/hour_key=/``."""
-    rows = array_rows(snapshots)
-    out = rows.repartition("source", "hour_key").sortWithinPartitions("source", "hour_key", "element_no")
-    out.select(F.col("text").alias("value"), "source", "hour_key").write.mode("overwrite").partitionBy(
-        "source", "hour_key"
-    ).text(root)
+    """Write one JSON array per source and UTC hour under ``root/source_tag=/hour_key=/``; repeated snapshots count once.
+
+    ``hour_key`` is hours since the epoch.
+    """
+    snaps = snapshots.select(*S.SNAPSHOT_FIELDS).distinct()
+    hour = F.unix_seconds(epoch_floor("timestamp", HOUR_SECONDS)) / HOUR_SECONDS
+    tag = F.when(F.col("source") == "", EMPTY_SOURCE).otherwise(F.col("source"))
+    write_json_arrays(snaps.withColumns({"source_tag": tag, "hour_key": hour.cast("long")}), ["source_tag", "hour_key"], root)
 
 
 def read_exported_arrays(spark: SparkSession, root: str) -> DataFrame:
-    """Exported array files as ``source, hour_start, snapshot_count, value`` (one row per file)."""
-    files = spark.read.text(root, wholetext=True)
+    """Exported arrays as ``source, hour_start, snapshot_count, value``."""
+    arrays = read_json_arrays(spark, root, "source_tag string, hour_key long")
     elements = F.from_json("value", T.ArrayType(T.StructType([T.StructField("timestamp", T.StringType())])))
-    return files.select(
-        F.col("source").cast("string").alias("source"),
-        F.timestamp_seconds(F.col("hour_key").cast("long") * HOUR_SECONDS).alias("hour_start"),
+    return arrays.select(
+        F.when(F.col("source_tag") == EMPTY_SOURCE, "").otherwise(F.col("source_tag")).alias("source"),
+        F.timestamp_seconds(F.col("hour_key") * HOUR_SECONDS).alias("hour_start"),
         F.size(elements).cast("long").alias("snapshot_count"),
-        F.regexp_replace("value", r"\n$", "").alias("value"),
+        "value",
     )
 
 
@@ -73,13 +78,23 @@ def parse_json_array(text, element: str | T.DataType = S.SNAPSHOT) -> "F.Column"
 
     The JSON reader would take a bare object for an array and overlook text
     after the end.  As the value of a key with another key behind it, the
-    array has to be one and has to end.
+    array has to be one and has to end; alone in an outer array, it has to be
+    the only value.  As ``"string"``, elements that are not objects are null.
     """
     col = F.col(text) if isinstance(text, str) else text
-    element = T.StringType() if element == "string" else element
-    framed = T.StructType([T.StructField("array", T.ArrayType(element)), T.StructField("end", T.IntegerType())])
+    as_text = element == "string"
+    framed = T.StructType([T.StructField("array", T.ArrayType(T.StringType() if as_text else element)), T.StructField("end", T.IntegerType())])
     parsed = F.from_json(F.concat(F.lit('{"array":'), col, F.lit(',"end":1}')), framed, {"timeZone": "UTC", "mode": "PERMISSIVE"})
-    return F.get(F.filter(F.array(parsed), lambda p: p["end"].isNotNull()), 0)["array"]
+    alone = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<array<variant>>")
+
+    def elements(both):
+        if not as_text:
+            return both["parsed"]["array"]
+        objects = F.transform(both["alone"][0], lambda e: F.schema_of_variant(e).startswith("OBJECT"))
+        return F.zip_with(both["parsed"]["array"], objects, lambda value, is_object: F.when(is_object, value))
+
+    strict = F.filter(F.array(F.struct(parsed.alias("parsed"), alone.alias("alone"))), lambda b: b["parsed"]["end"].isNotNull() & (F.size(b["alone"]) == 1))
+    return F.get(F.transform(strict, elements), 0)
 
 
 def read_extract_documents(extracts: DataFrame) -> DataFrame:
@@ -119,5 +134,9 @@ def union_extracts(*slices: DataFrame) -> DataFrame:
 
 
 def read_json_array_files(spark: SparkSession, paths) -> DataFrame:
-    """Snapshots of JSON array files written by ``export_json_arrays`` or the extractor."""
-    return spark.read.schema(S.SNAPSHOT).option("multiLine", "true").option("timeZone", "UTC").json(paths)
+    """Valid snapshots of array files that hold one element per line, as exports and saved extracts do.
+
+    Each line is read on its own, so part files of one array are read in parallel.
+    """
+    brackets = r"^\s*[\[,]\s*|\s*[\],]\s*$"
+    return ingest_snapshot_log(spark.read.text(paths).select(F.regexp_replace("value", brackets, "").alias("value")))

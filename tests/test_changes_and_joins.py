@@ -4,12 +4,15 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from loadscope import schema as S
 from loadscope.operators.blockers import lock_blocker_suspects
 from loadscope.operators.joined_extracts import join_extract_slices
 from loadscope.operators.rankings import query_shapes_in_bursts
 from loadscope.operators.shape_changes import daily_query_shape_changes
 from loadscope.plans.streams import ingest_log_files
+from loadscope.sources.extracts import export_json_arrays, read_exported_arrays, read_json_array_files
 
 T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
 
@@ -93,3 +96,35 @@ def test_new_log_files_are_added_with_their_tags(spark, scratch):
         stored = ingest_log_files(spark, f"{scratch}/logs", config, f"{scratch}/job")
         assert stored.count() == 2 + hour
     assert {(r.source, r.config_source) for r in stored.collect()} == {("s0", "tag-0")}
+
+
+def test_slices_with_wild_times_and_elements_that_are_text(spark, scratch):
+    far = _line(0, load=2.0) | {"timestamp": "9999-12-31T23:59:59.000Z"}
+    files = {
+        "a": json.dumps([_line(0), far, json.dumps(_line(1, load=50.0)), 7, None, [_line(2)]]),  # text that holds a snapshot is none
+        "b": json.dumps([_line(3)]) + ',"x":1',
+        "c": json.dumps([_line(9)]) + ',"end":1}',
+    }
+    got = join_extract_slices(spark.createDataFrame(list(files.items()), "file_name string, value string"), f"{scratch}/out").collect()
+    assert [(r.start_minute, r.end_minute.year, r.slice_count, r.snapshot_count, r.max_load) for r in got] == [(T0, 9999, 1, 2, 2.0)]
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/out/rejected").collect()) == ["b", "c"]
+
+
+@pytest.fixture()
+def no_merging(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_an_export_is_one_array_over_many_files(spark, scratch, no_merging):
+    times = [T0 + dt.timedelta(seconds=5 * i) for i in range(600)]
+    rows = [_snapshot(t, ["a\nb"], host=h) for t in times for h in ("db-1", "db-0")]
+    tagged = [(*r[:4], tag, *r[5:]) for tag in ("007", "", "s/1 %") for r in (rows if tag == "007" else rows[:1])]
+    export_json_arrays(spark.createDataFrame(tagged + tagged[:9], S.SNAPSHOT), f"{scratch}/x")
+    assert len([f for _, _, names in os.walk(f"{scratch}/x/source_tag=007") for f in names if f.endswith(".txt")]) > 1
+    found = {r.source: json.loads(r.value) for r in read_exported_arrays(spark, f"{scratch}/x").collect()}
+    assert set(found) == {"007", "", "s/1 %"}
+    stamps = [(e["timestamp"], e["hostname"]) for e in found["007"]]
+    assert len(stamps) == 1200 and stamps == sorted(stamps)
+    assert read_json_array_files(spark, f"{scratch}/x").count() == 1202
