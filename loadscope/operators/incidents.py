@@ -50,6 +50,9 @@ def select_interval(requests: DataFrame, snapshots: DataFrame, *columns) -> Data
     ``columns`` are extra snapshot columns or expressions to carry along.
     """
     reqs = valid_requests(requests)
+    # The requests' overall bounds are constants, so they reach the scan and skip the rest of the history.
+    first, last = reqs.agg(F.min(F.unix_micros("start_ts")), F.max(F.unix_micros("end_excl"))).first()
+    after, before = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in (first, last))
     hours = reqs.select(
         *REQUEST_COLUMNS, "start_ts", "end_excl",
         F.explode(F.sequence(epoch_floor("start_ts", 3600),
@@ -59,8 +62,8 @@ def select_interval(requests: DataFrame, snapshots: DataFrame, *columns) -> Data
     # Only the source-hours some request covers are kept before repeats are
     # removed, so the dedupe shuffles those hours rather than the whole log.
     touched = hours.select("source", "_hour").distinct()
-    rows = snapshots.select("source", "hostname", "timestamp", *columns).withColumn(
-        "_hour", epoch_floor("timestamp", 3600))
+    inside = snapshots.where((F.col("timestamp") >= after) & (F.col("timestamp") < before))
+    rows = inside.select("source", "hostname", "timestamp", *columns).withColumn("_hour", epoch_floor("timestamp", 3600))
     snaps = rows.join(touched, ["source", "_hour"], "left_semi").distinct()
     joined = hours.join(snaps, ["source", "_hour"]).where(
         (F.col("timestamp") >= F.col("start_ts")) & (F.col("timestamp") < F.col("end_excl"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from loadscope.operators import joined_extracts
 from loadscope.session import job_folder
-from loadscope.sources import extracts, snapshot_log
+from loadscope.sources import extracts, snapshot_archive, snapshot_log
 from loadscope.sources.tables import read_table
 
 
@@ -49,6 +49,13 @@ def write_snapshot_log(spark, data_dir, root: str | None = None):
     )
 
 
+def archive_snapshot_log(spark, data_dir, root: str | None = None):
+    """Archive the log's snapshots by source and hour and return a summary of each; given an existing ``root``, add what it lacks."""
+    root = root or job_folder(spark, "snapshot-archive")
+    snapshot_archive.archive_lines(read_table(spark, data_dir, "snapshot_lines"), root)
+    return snapshot_archive.archived_hours(spark, root)
+
+
 def export_extract_arrays(spark, data_dir, root: str | None = None):
     """Writes one JSON array file per source and UTC hour and returns them."""
     root = root or job_folder(spark, "extract-arrays")

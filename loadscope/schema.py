@@ -5,8 +5,13 @@ missing or mistyped field shows up as a null (or a flagged line), never as a
 silently different schema.
 """
 
+import datetime as dt
+
 from pyspark.sql import types as T
 
+#: Where counts of seconds and hours begin, in UTC.
+EPOCH = dt.datetime(1970, 1, 1)
+
 # Fields of one captured session, in the order the collector writes them.
 SESSION_FIELDS = [
     "pid",

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from loadscope.plans import analysis, capture, dashboard, search
+from loadscope.operators.incidents import extract_incident_interval
+from loadscope.plans import analysis, capture, dashboard, incidents, search
+from loadscope.schema import INCIDENT_REQUEST
 
 
 def _plan(df) -> str:
@@ -57,3 +59,16 @@ def test_dashboard_refresh_matches_each_widget_job(spark, small, scratch):
         F.col("active_query_count").cast("double"))
     assert widget("peak_load_last_hour", "source", "ts", "value") == job(
         dashboard.peak_load_last_hour(spark, small), "source", "as_of", "peak_load")
+
+
+@pytest.mark.parametrize("job", [
+    incidents.extract_incident_interval, incidents.extract_quick_stats, incidents.incident_spike_summary, incidents.compare_spike_to_normal,
+])
+def test_request_times_are_pushed_to_the_scan(spark, small, job):
+    scans = [line for line in _plan(job(spark, small)).splitlines() if "load_avg_1m" in line and "PushedFilters" in line]
+    assert scans and all("GreaterThanOrEqual(timestamp" in line and "LessThan(timestamp" in line for line in scans)
+
+
+def test_no_valid_request_gives_no_rows(spark, small):
+    requests = spark.createDataFrame([(1, 1, "s0", "spike", "2026-03-02T00:05", "2026-03-02T00:01")], INCIDENT_REQUEST)
+    assert extract_incident_interval(requests, spark.read.parquet(f"{small}/snapshots.parquet")).count() == 0
