@@ -6,17 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadscope.session import job_folder
 
+#: Whether Spark removes shuffle files as soon as the query that wrote them has ended.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a Parquet table in the shared job folder, read back.
 
     This cuts the lineage: later steps see the same rows however often they
-    read them, and a lost executor costs no step before this one.  The folder
-    is new for each call and goes when the Spark application ends.
+    read them, and a lost executor costs no step before this one.  So the
+    shuffle files of this step are removed at once.  The folder is new for
+    each call and goes when the Spark application ends.
     """
     spark = df.sparkSession
-    folder = job_folder(spark, name)
-    df.write.option("compression", "zstd").parquet(folder)
+    folder, clean_up = job_folder(spark, name), spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(folder)
+    finally:
+        spark.conf.set(CLEAN_UP, clean_up)
     delete_at_exit(spark, folder)
     return spark.read.schema(df.schema).parquet(folder)
 
