@@ -16,12 +16,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadscope.llm.tables import written
+from loadscope.llm.tables import written, written_to
 from loadscope.llm.word_arrays import LOWER, SPACE, mix, text_bytes, text_runs, words_of
+from loadscope.session import delete_folder
 
 DISCOUNT, STRENGTH = 0.5, 1.0
 #: Seatings drawn before any counts, and those whose predictions are averaged.
@@ -30,7 +32,9 @@ BURN_IN, SAMPLES = 4, 6
 WORD_SWEEPS = 2
 #: Passes over the restaurants of single words.  The first has one table for each pair; the next seats the guests by what it found.
 PAIR_SWEEPS = 2
-#: About this many word pairs are counted together.
+#: Seatings of each word pair whose tables are averaged.
+PAIR_SAMPLES = 2
+#: About this many words or word pairs are counted together.
 BUCKET_PAIRS = 1 << 21
 
 END = 0x0A
@@ -83,8 +87,8 @@ def _count_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _tables(n: np.ndarray, new_weight: np.ndarray, draw: Callable) -> np.ndarray:
     """Seat ``n`` customers of each dish one after the other and count their tables.
 
-    ``draw`` gets a number of customers and their chance to open a table:
-    ``binomial`` of a generator draws how many do, ``np.multiply`` expects it.
+    ``draw`` gets numbers of customers, their chance to open a table and the
+    places of their dishes, and draws how many do.
 
     A customer opens a table with a chance of ``new_weight`` against the seated
     customers less the discount of each table.  Once many are seated the chance
@@ -95,12 +99,16 @@ def _tables(n: np.ndarray, new_weight: np.ndarray, draw: Callable) -> np.ndarray
     while len(open_dishes):
         s, t, w = seated[open_dishes], tables[open_dishes], new_weight[open_dishes]
         party = np.minimum(np.maximum(1, s // 16), n[open_dishes] - s)
-        tables[open_dishes] = t + draw(party, w / (w + s - DISCOUNT * t))
+        tables[open_dishes] = t + draw(party, w / (w + s - DISCOUNT * t), open_dishes)
         seated[open_dishes] = s + party
         open_dishes = open_dishes[seated[open_dishes] < n[open_dishes]]
     return tables
 
 
+def _drawn_by(rng: np.random.Generator) -> Callable:
+    return lambda party, chance, _: rng.binomial(party, chance)
+
+
 def _seatings(root: np.ndarray):
     """Gibbs sampling of all restaurants whose contexts end in one byte, given the root's distribution."""
 
@@ -113,11 +121,11 @@ def _seatings(root: np.ndarray):
         total, total_parent = np.zeros((256, 256)), np.zeros(256)
         for sweep in range(BURN_IN + SAMPLES):
             of_context = np.bincount(far, weights=tables, minlength=256)
-            tables = _tables(n, (STRENGTH + DISCOUNT * of_context[far]) * parent[symbol], rng.binomial)
+            tables = _tables(n, (STRENGTH + DISCOUNT * of_context[far]) * parent[symbol], _drawn_by(rng))
             sent_up = np.bincount(symbol, weights=tables, minlength=256).astype(np.int64)
             served = np.flatnonzero(sent_up)
             parent_tables = np.zeros(256)
-            parent_tables[served] = _tables(sent_up[served], (STRENGTH + DISCOUNT * len(served)) * root[served], rng.binomial)
+            parent_tables[served] = _tables(sent_up[served], (STRENGTH + DISCOUNT * len(served)) * root[served], _drawn_by(rng))
             new = STRENGTH + DISCOUNT * parent_tables.sum()
             parent = (sent_up - DISCOUNT * parent_tables + new * root) / (STRENGTH + sent_up.sum())
             if sweep >= BURN_IN:
@@ -228,50 +236,82 @@ def _pairs(packed: bytes, n_words: int, hashes: np.ndarray) -> Pairs:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """64-bit values in few bytes: their first bytes, then their second ones, and so on, compressed."""
-    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+    """Numbers in few bytes: their first bytes, then their second ones, and so on, compressed."""
+    return pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, n: int, kind: type = np.uint64) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed, width * n, "zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel()
+
+
+def _spans(hashes: np.ndarray, buckets: int) -> list[tuple[int, int, int]]:
+    """Sorted hashes by bucket, each a range of all hashes: the bucket, and where its hashes begin and end."""
+    numbers, begins = np.unique(hashes // np.uint64(2**64 // buckets + 1), return_index=True)
+    return list(zip(numbers.tolist(), begins.tolist(), [*begins[1:].tolist(), len(hashes)], strict=True))
+
+
+#: What blocks and buckets send each other: values of ``size`` neighbouring hashes of one block, all in one order.
+LETTERS = "bucket long, block long, kind string, size long, a binary, b binary, c binary"
+
 
+def _letters(rows: list[tuple]) -> pa.Table:
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+    names = [field.split()[0] for field in LETTERS.split(", ")]
+    return pa.table([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names)
 
-def _unpacked(packed: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 8 * n, "zstd", asbytes=True), dtype=np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.uint64).ravel()
 
+def _read(letters: pa.Table, kind: str, field: str, dtype: type = np.uint64) -> np.ndarray:
+    """A field of all letters of one kind, by bucket and block."""
+    rows = letters.filter(pc.equal(letters["kind"], kind)).sort_by([("bucket", "ascending"), ("block", "ascending")])
+    parts = [_unpacked(v, n, dtype) for v, n in zip(rows[field].to_pylist(), rows["size"].to_pylist(), strict=True)]
+    return np.concatenate([np.zeros(0, dtype), *parts])
 
-def _ask_for_pairs(buckets: int):
-    """Send each block's pairs, with their counts in learned texts, to the buckets of their hashes."""
-    width = np.uint64(2**64 // buckets + 1)
+
+def _ask(buckets: int):
+    """Send each block's distinct words, with their spelling, and its pairs to the buckets of their hashes, with their counts in learned texts."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, held_out, ends, words, hashes in zip(*batch.columns, strict=True):
-                ends = ends.values.to_numpy()
-                pairs = _pairs(words.as_py(), int(ends[-1]), hashes.values.to_numpy())
+            for block, held_out, ends, words, hashes, counts, spelling in zip(*batch.columns, strict=True):
+                number, ends, hashes = block.as_py(), ends.values.to_numpy(), hashes.values.to_numpy()
+                pairs = _pairs(words.as_py(), int(ends[-1]), hashes)
                 learned = _learned(held_out.values.to_numpy(zero_copy_only=False), ends)
-                counts = np.bincount(pairs.closed[learned], minlength=len(pairs.hashes))
-                numbers, begins = np.unique(pairs.hashes // width, return_index=True)
-                spans = list(zip(begins, [*begins[1:], len(counts)], strict=True))
-                columns = [
-                    pa.array(numbers.astype(np.int64)),
-                    pa.array([block.as_py()] * len(spans)),
-                    pa.array([int(b - a) for a, b in spans]),
-                    pa.array([_packed(np.diff(pairs.hashes[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
-                    pa.array([_packed(counts[a:b]) for a, b in spans], pa.binary()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["bucket", "block", "size", "hashes", "counts"])
+                of_pairs = np.bincount(pairs.closed[learned], minlength=len(pairs.hashes))
+                counts, spelling = counts.values.to_numpy(), spelling.values.to_numpy()
+                for kind, sent, n in (("pairs", pairs.hashes, of_pairs), ("words", hashes.view(np.uint64), counts)):
+                    rows = []
+                    for bucket, a, b in _spans(sent, buckets):
+                        steps = np.diff(sent[a:b], prepend=np.uint64(0))
+                        rows.append((bucket, number, kind, b - a, _packed(steps), _packed(n[a:b]), _packed(spelling[a:b]) if kind == "words" else None))
+                    yield from _letters(rows).to_batches()
 
     return ask
 
 
+def _hashes(letters: pa.Table, kind: str) -> tuple[pa.Table, np.ndarray]:
+    """The letters of one kind by block, and all their hashes."""
+    rows = letters.filter(pc.equal(letters["kind"], kind)).sort_by("block")
+    parts = [np.cumsum(_unpacked(h, n)) for h, n in zip(rows["a"].to_pylist(), rows["size"].to_pylist(), strict=True)]
+    return rows, np.concatenate([np.zeros(0, np.uint64), *parts])
+
+
+def _answers(rows: pa.Table, kind: str, *values: np.ndarray) -> pa.Table:
+    """Send values of all hashes in ``rows`` back to their blocks."""
+    cuts = np.cumsum(rows["size"].to_numpy())[:-1]
+    columns = [[_packed(part) for part in np.split(v, cuts)] for v in values]
+    columns += [[None] * rows.num_rows] * (3 - len(values))
+    return _letters(list(zip(rows["bucket"].to_pylist(), rows["block"].to_pylist(), [kind] * rows.num_rows, rows["size"].to_pylist(), *columns, strict=True)))
+
+
 def _count_pairs(asked: pa.Table) -> pa.Table:
     """Answer each block with twice the total count of each of its pairs, and one more for one block of those that hold the pair."""
-    sizes = asked["size"].to_pylist()
-    hashes = np.concatenate([np.cumsum(_unpacked(h.as_py(), n)) for h, n in zip(asked["hashes"], sizes, strict=True)])
-    counts = np.concatenate([_unpacked(c.as_py(), n) for c, n in zip(asked["counts"], sizes, strict=True)])
+    rows, hashes = _hashes(asked, "pairs")
     _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-    totals = 2 * np.bincount(place, weights=counts).astype(np.int64)[place]
+    totals = 2 * np.bincount(place, weights=_read(rows, "pairs", "b")).astype(np.int64)[place]
     totals[first] += 1
-    answers = pa.array([_packed(t) for t in np.split(totals, np.cumsum(sizes)[:-1])], pa.binary())
-    return pa.table({"block": asked["block"], "bucket": asked["bucket"], "size": asked["size"], "totals": answers})
+    return _answers(rows, "pairs", totals)
 
 
 class Corpus(NamedTuple):
@@ -284,77 +324,158 @@ class Corpus(NamedTuple):
     tables: float
 
 
-def _seat_words(all_tables: float):
-    """Count the tables of each word in the shared restaurant, averaged over seatings."""
+WORDS = "bucket long, size long, hashes binary, n binary, spelling binary, opened binary, served binary"
 
-    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for k, batch in enumerate(batches):
-            n, spelling = batch.column("served").to_numpy(), batch.column("spelling").to_numpy()
-            rng, weight = np.random.default_rng(k), (STRENGTH + DISCOUNT * all_tables) * 10.0 ** np.maximum(spelling, -300)
-            tables = sum(_tables(n, weight, rng.binomial) for _ in range(SAMPLES)) / SAMPLES
-            yield batch.set_column(batch.schema.get_field_index("tables"), "tables", pa.array(tables))
 
-    return seat
+def _sum_words(asked: pa.Table, reported: pa.Table) -> pa.Table:
+    """The distinct words of a bucket: their counts, the tables in their own restaurants, and those that order them elsewhere."""
+    rows, hashes = _hashes(asked, "words")
+    found, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+    n, opened, served = (
+        np.bincount(place, weights=values, minlength=len(found))
+        for values in (_read(rows, "words", "b"), _read(reported, "tables", "a", np.float32), _read(reported, "tables", "b", np.float32))
+    )
+    spelling = _read(rows, "words", "c", np.float32)[first]
+    columns = [np.diff(found, prepend=np.uint64(0)), n.astype(np.uint64), spelling, opened.astype(np.float32), np.rint(served).astype(np.uint64)]
+    fields = [field.split()[0] for field in WORDS.split(", ")]
+    return pa.table([asked["bucket"][:1], pa.array([len(found)]), *(pa.array([_packed(c)], pa.binary()) for c in columns)], fields)
 
 
-def _seated(words: DataFrame) -> tuple[DataFrame, Corpus]:
-    """Seat the guests of the shared restaurant; ``chance`` is a word's log10 probability there."""
-    words = written(words.withColumn("tables", F.lit(1.0)), "word-counts")
-    for sweep in range(WORD_SWEEPS + 1):
-        sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "served", "tables")]
-        types, tokens, served, tables = words.agg(F.count("*"), *sums).first()
-        if sweep < WORD_SWEEPS:
-            words = written(words.mapInArrow(_seat_words(tables), words.schema), "word-tables")
-    seats = F.col("served") - DISCOUNT * F.col("tables") + (STRENGTH + DISCOUNT * tables) * F.pow(F.lit(10.0), "spelling")
-    return words.withColumn("chance", F.log10(seats / (STRENGTH + served)).cast("float")), Corpus(tokens, types, served, tables)
+def _seat_words(bucket: int, served: np.ndarray, spelling: np.ndarray, all_tables: float) -> np.ndarray:
+    """The tables of each word in the shared restaurant, averaged over seatings; words without guests have none."""
+    rng, weight = np.random.default_rng(bucket), (STRENGTH + DISCOUNT * all_tables) * 10.0 ** np.maximum(spelling, -300)
+    tables = sum(_tables(served, weight, _drawn_by(rng)) for _ in range(SAMPLES)) / SAMPLES
+    return np.where(served > 0, tables, 0.0)
 
 
-def _pair_seats(blocks: pa.Table, opened: np.ndarray, chance: np.ndarray) -> tuple[Pairs, np.ndarray, np.ndarray, np.ndarray]:
-    """A block's pairs, their total counts, their tables, and whether this block is the one to report them.
+def _word_totals(all_tables: float | None):
+    """Sums over the words of each bucket, with the tables of a new seating; at first each word has one."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                n, served = (_unpacked(row[c], row["size"]).astype(np.int64) for c in ("n", "served"))
+                seats = served > 0 if all_tables is None else _seat_words(row["bucket"], served, _unpacked(row["spelling"], row["size"], np.float32), all_tables)
+                sums = [int(n.sum()), int((n > 0).sum()), int(served.sum()), float(seats.sum())]
+                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in sums], list(Corpus._fields))
+
+    return add_up
 
-    The tables are those expected from what the words of the block had before:
-    the tables in their own restaurants and their chance in the shared one.
-    All blocks that hold a pair thus find the same number.
-    """
-    n_words = blocks["ends"][0].values[-1].as_py()
-    pairs = _pairs(blocks["words"][0].as_py(), n_words, blocks["hashes"][0].values.to_numpy())
-    totals = np.concatenate([_unpacked(a["totals"], a["size"]) for a in blocks["answers"][0].as_py()])
-    n, reports = (totals >> np.uint64(1)).astype(np.float64), (totals & np.uint64(1)).astype(bool)
-    weight = (STRENGTH + DISCOUNT * opened[pairs.before]) * 10.0 ** chance[pairs.word]
-    return pairs, n, np.where(n > 0, _tables(n, weight, np.multiply), 0.0), reports
 
+def _seated(words: DataFrame) -> tuple[Corpus, float]:
+    """Totals after the last seating of the shared restaurant, and its tables before, from which each bucket repeats that seating."""
+    before, corpus = None, None
+    for _ in range(WORD_SWEEPS + 1):
+        before = corpus.tables if corpus else None
+        sums = words.mapInArrow(_word_totals(before), "tokens long, types long, served long, tables double")
+        corpus = Corpus(*sums.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in Corpus._fields)).first())
+    return corpus, before or 0.0
 
-def _filled(found: pa.Table, column: str, rest: np.ndarray) -> np.ndarray:
-    """A column of the found words at their places in the block, and ``rest`` elsewhere."""
-    values = rest.astype(np.float64)
-    values[found["place"].to_numpy()] = found[column].to_numpy()
-    return values
 
+def _tell_words(kind: str, corpus: Corpus, tables_before: float):
+    """Answer each block with its words' counts, tables in their own restaurants, and log10 probability in the shared one."""
 
-WORDS = "hashes long, n long, spelling float, opened double, served double, old_opened float, old_chance float"
+    def tell(asked: pa.Table, words: pa.Table) -> pa.Table:
+        rows, hashes = _hashes(asked, "words")
+        (word,) = words.to_pylist()
+        size = word["size"]
+        n, served = (_unpacked(word[c], size).astype(np.int64) for c in ("n", "served"))
+        spelling, opened = (_unpacked(word[c], size, np.float32) for c in ("spelling", "opened"))
+        seats = served - DISCOUNT * _seat_words(word["bucket"], served, spelling, tables_before)
+        seats += (STRENGTH + DISCOUNT * corpus.tables) * 10.0 ** spelling.astype(np.float64)
+        chance = np.log10(np.maximum(seats, 1e-300) / (STRENGTH + corpus.served)).astype(np.float32)
+        place = np.searchsorted(np.cumsum(_unpacked(word["hashes"], size)), hashes)
+        return _answers(rows, kind, n[place], opened[place], chance[place])
 
+    return tell
 
-def _open_tables(blocks: pa.Table, found: pa.Table) -> pa.Table:
+
+def _even_draw(keys: np.ndarray, sample: int):
+    """Binomial draws that depend on nothing but each dish's key, so all blocks seat a pair alike.
+
+    A draw inverts the distribution at a number made from the key; parties in
+    which many are expected to open a table follow the normal curve.
+    """
+    step = [sample << 32]
+
+    def uniform(at: np.ndarray) -> np.ndarray:
+        step[0] += 1
+        return (mix(keys[at] + np.uint64(step[0])) >> np.uint64(11)).astype(np.float64) / 2**53
+
+    def draw(party: np.ndarray, chance: np.ndarray, at: np.ndarray) -> np.ndarray:
+        left, odds = uniform(at), chance / np.maximum(1 - chance, 1e-12)
+        share, found = (1 - chance) ** party, np.zeros(len(at), dtype=np.int64)
+        many = party * chance * (1 - chance) > 25
+        open_draws = np.flatnonzero((left >= share) & ~many)
+        while len(open_draws):
+            left[open_draws] -= share[open_draws]
+            k = found[open_draws]
+            share[open_draws] *= (party[open_draws] - k) / (k + 1) * odds[open_draws]
+            found[open_draws] = k + 1
+            open_draws = open_draws[(left[open_draws] >= share[open_draws]) & (found[open_draws] < party[open_draws])]
+        if many.any():
+            m, p = party[many], chance[many]
+            normal = np.sqrt(-2 * np.log(np.maximum(left[many], 1e-300))) * np.cos(2 * np.pi * uniform(at[many]))
+            found[many] = np.clip(np.rint(m * p + normal * np.sqrt(m * p * (1 - p))), 0, m)
+        return found
+
+    return draw
+
+
+def _pair_seats(blocks: pa.Table, letters: pa.Table, opened: np.ndarray, chance: np.ndarray) -> tuple[Pairs, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's pairs, their total counts, their tables, and whether this block is the one to report them.
+
+    The tables are drawn from what the words of the block had before: the
+    tables in their own restaurants and their chance in the shared one.  All
+    blocks that hold a pair draw the same number.
+    """
+    n_words = blocks["ends"][0].values[-1].as_py()
+    pairs = _pairs(blocks["words"][0].as_py(), n_words, blocks["hashes"][0].values.to_numpy())
+    totals = _read(letters, "pairs", "a")
+    n, reports = (totals >> np.uint64(1)).astype(np.int64), (totals & np.uint64(1)).astype(bool)
+    tables = (n > 0).astype(np.float64)
+    several = np.flatnonzero((n > 1) & np.isfinite(chance[pairs.word]))
+    if len(several):
+        weight = (STRENGTH + DISCOUNT * opened[pairs.before[several]]) * 10.0 ** chance[pairs.word[several]]
+        draws = [_even_draw(pairs.hashes[several], sample) for sample in range(PAIR_SAMPLES)]
+        tables[several] = sum(_tables(n[several], weight, draw) for draw in draws) / PAIR_SAMPLES
+    return pairs, n, tables, reports
+
+
+def _known(letters: pa.Table, kind: str, opened: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the buckets told of each word of a block: count, own tables and chance; the values given stand for unlearned words."""
+    n = _read(letters, kind, "a", np.int64)
+    if not len(n):
+        return np.zeros(len(opened)), opened, chance
+    told = (_read(letters, kind, c, np.float32).astype(np.float64) for c in ("b", "c"))
+    return n, *(np.where(n > 0, value, rest) for value, rest in zip(told, (opened, chance), strict=True))
+
+
+def _open_tables(before: str, buckets: int):
     """For each word of a block: the tables in its own restaurant, and those that order it elsewhere, of the pairs reported here."""
-    hashes, counts, spelling = (blocks[c][0].values for c in ("hashes", "counts", "spelling"))
-    none = np.zeros(len(hashes))
-    opened, chance = _filled(found, "opened", none), _filled(found, "chance", none - np.inf)
-    pairs, _, tables, reports = _pair_seats(blocks, opened, chance)
-    own, elsewhere = (np.bincount(p[reports], weights=tables[reports], minlength=len(none)).astype(np.float64) for p in (pairs.before, pairs.word))
-    columns = [hashes, counts, spelling, own, elsewhere, opened.astype(np.float32), chance.astype(np.float32)]
-    return pa.table(columns, ["hashes", "n", "spelling", "opened", "served", "old_opened", "old_chance"])
 
+    def seat(blocks: pa.Table, letters: pa.Table) -> pa.Table:
+        hashes = blocks["hashes"][0].values.to_numpy().view(np.uint64)
+        none = np.zeros(len(hashes))
+        _, opened, chance = _known(letters, before, none, none - np.inf)
+        pairs, _, tables, reports = _pair_seats(blocks, letters, opened, chance)
+        own, elsewhere = (np.bincount(p[reports], weights=tables[reports], minlength=len(none)).astype(np.float32) for p in (pairs.before, pairs.word))
+        number = blocks["block"][0].as_py()
+        return _letters([(bucket, number, "tables", b - a, _packed(own[a:b]), _packed(elsewhere[a:b]), None) for bucket, a, b in _spans(hashes, buckets)])
 
-def _word_scores(corpus: Corpus):
+    return seat
+
+
+def _word_scores(corpus: Corpus, before: str, last: str):
     """Sum each text's token scores in a block, given what the corpus knows of the block's distinct words and pairs."""
     whole = np.log10(corpus.tokens + 0.1 * (corpus.types + 1))
     new = np.log10((STRENGTH + DISCOUNT * corpus.tables) / (STRENGTH + corpus.served))
 
-    def score(blocks: pa.Table, found: pa.Table) -> pa.Table:
+    def score(blocks: pa.Table, letters: pa.Table) -> pa.Table:
         ends, spelling = (blocks[c][0].values.to_numpy() for c in ("ends", "spelling"))
         none = np.zeros(len(spelling))
-        counts, opened, chance = _filled(found, "n", none), _filled(found, "opened", none), _filled(found, "chance", new + spelling)
-        pairs, n, tables, _ = _pair_seats(blocks, _filled(found, "old_opened", none), _filled(found, "old_chance", none - np.inf))
+        counts, opened, chance = _known(letters, last, none, new + spelling)
+        pairs, n, tables, _ = _pair_seats(blocks, letters, *_known(letters, before, none, none - np.inf)[1:])
         ordered = np.log10(STRENGTH + DISCOUNT * opened)[pairs.before] + chance[pairs.word]
         seated = np.log10(np.where(n > 0, n - DISCOUNT * tables, 1.0) + 10.0**ordered)
         of_pair = np.where(n > 0, seated, ordered) - np.log10(STRENGTH + counts)[pairs.before]
@@ -391,8 +512,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     like any others.
 
     Counts never leave Spark's shuffles: each block of texts asks for those of
-    its own distinct words and pairs only.  Pairs travel as sorted hashes, many
-    to a row, and are answered in the same order.
+    its own distinct words and pairs only.  Both travel as sorted hashes, many
+    to a row, and are answered in the same order.  Tables between the steps go
+    as soon as they have been used.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
@@ -400,24 +522,25 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     blocks = written(rows.withColumn("text", _marked("text")).mapInArrow(_blocks(model), BLOCKS), "text-blocks")
 
     n_tokens = blocks.agg(F.coalesce(F.sum(F.element_at("ends", -1)), F.lit(0))).first()[0]
-    pairs = blocks.select("block", "held_out", "ends", "words", "hashes").mapInArrow(
-        _ask_for_pairs(n_tokens // BUCKET_PAIRS + 2), "bucket long, block long, size long, hashes binary, counts binary"
-    )
-    answers = pairs.groupBy("bucket").applyInArrow(_count_pairs, "block long, bucket long, size long, totals binary")
-    answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "size", "totals"))).alias("answers"))
-    texts = blocks.join(written(answers, "pair-counts"), "block").groupBy("block")
-
-    asked = blocks.select(F.col("block").alias("asker"), F.posexplode("hashes").alias("place", "hashes"))
-    words = spark.createDataFrame([], WORDS + ", chance float")
-    for _ in range(PAIR_SWEEPS):
-        found = asked.join(words, "hashes").select("asker", "place", "opened", "chance")
-        opened = texts.cogroup(found.groupBy("asker")).applyInArrow(_open_tables, WORDS).groupBy("hashes")
-        sums = [F.sum("n").alias("n"), F.sum("opened").alias("opened"), F.round(F.sum("served")).cast("long").alias("served")]
-        words, corpus = _seated(opened.agg(*sums, *(F.max(c).alias(c) for c in ("spelling", "old_opened", "old_chance"))).where("n > 0"))
-    found = asked.join(words, "hashes").select("asker", "place", "n", "opened", "chance", "old_opened", "old_chance")
-
-    scored = texts.cogroup(found.groupBy("asker")).applyInArrow(
-        _word_scores(corpus),
+    buckets = n_tokens // BUCKET_PAIRS + 2
+    asked = blocks.select("block", "held_out", "ends", "words", "hashes", "counts", "spelling").mapInArrow(_ask(buckets), LETTERS)
+    asked, asked_folder = written_to(asked, "questions")
+    told = written(asked.where("kind = 'pairs'").groupBy("bucket").applyInArrow(_count_pairs, LETTERS), "pair-counts")
+    words_asked, words_folder = written_to(asked.where("kind = 'words'"), "word-questions")
+    delete_folder(spark, asked_folder)
+
+    texts, by_bucket = blocks.groupBy("block"), words_asked.groupBy("bucket")
+    for sweep in range(1, PAIR_SWEEPS + 1):
+        opened = texts.cogroup(told.groupBy("block")).applyInArrow(_open_tables(f"sweep {sweep - 1}", buckets), LETTERS)
+        words, folder = written_to(by_bucket.cogroup(opened.groupBy("bucket")).applyInArrow(_sum_words, WORDS), "word-tables")
+        corpus, before = _seated(words)
+        answers = by_bucket.cogroup(words.groupBy("bucket")).applyInArrow(_tell_words(f"sweep {sweep}", corpus, before), LETTERS)
+        told = told.union(written(answers, "word-answers"))
+        delete_folder(spark, folder)
+    delete_folder(spark, words_folder)
+
+    scored = texts.cogroup(told.groupBy("block")).applyInArrow(
+        _word_scores(corpus, f"sweep {PAIR_SWEEPS - 1}", f"sweep {PAIR_SWEEPS}"),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
     return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))

@@ -11,7 +11,12 @@ CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a Parquet table in the shared job folder, read back.
+    """``df`` as a Parquet table in the shared job folder, read back; see ``written_to``."""
+    return written_to(df, name)[0]
+
+
+def written_to(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df`` as a Parquet table in the shared job folder, read back, and its folder.
 
     This cuts the lineage: later steps see the same rows however often they
     read them, and a lost executor costs no step before this one.  So the
@@ -26,7 +31,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(CLEAN_UP, clean_up)
     delete_at_exit(spark, folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder), folder
 
 
 def delete_at_exit(spark: SparkSession, folder: str) -> None:
