@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadscope.llm.tables import written, written_to
-from loadscope.llm.word_arrays import LOWER, SPACE, mix, text_bytes, text_runs, words_of
+from loadscope.llm.word_arrays import LOWER, SPACE, distinct, mix, text_bytes, text_runs, words_of
 from loadscope.session import delete_folder
 
 DISCOUNT, STRENGTH = 0.5, 1.0
@@ -94,14 +94,16 @@ def _tables(n: np.ndarray, new_weight: np.ndarray, draw: Callable) -> np.ndarray
     customers less the discount of each table.  Once many are seated the chance
     hardly moves, so a sixteenth as many are then seated in one draw.
     """
-    tables, seated = np.ones_like(n), np.ones_like(n)
-    open_dishes = np.flatnonzero(n > 1)
-    while len(open_dishes):
-        s, t, w = seated[open_dishes], tables[open_dishes], new_weight[open_dishes]
-        party = np.minimum(np.maximum(1, s // 16), n[open_dishes] - s)
-        tables[open_dishes] = t + draw(party, w / (w + s - DISCOUNT * t), open_dishes)
-        seated[open_dishes] = s + party
-        open_dishes = open_dishes[seated[open_dishes] < n[open_dishes]]
+    tables, seated = np.ones_like(n), 1
+    dishes = np.flatnonzero(n > 1)
+    guests, opened, weight = n[dishes], np.ones(len(dishes)), new_weight[dishes]
+    while len(dishes):
+        party = max(1, seated // 16)
+        opened += draw(np.minimum(party, guests - seated), weight / (weight + seated - DISCOUNT * opened), dishes)
+        seated += party
+        more = guests > seated
+        tables[dishes[~more]] = opened[~more]
+        dishes, guests, opened, weight = dishes[more], guests[more], opened[more], weight[more]
     return tables
 
 
@@ -198,7 +200,7 @@ def _blocks(model):
                 all_hashes = np.insert(np.concatenate([r.hashes for r in runs]), ends, END_HASH)
                 all_spelling = np.insert(np.concatenate(spelling), ends, end_spelling)
                 ends += np.arange(1, len(ends) + 1)
-                hashes, where, place = np.unique(all_hashes, return_index=True, return_inverse=True)
+                hashes, where, place = distinct(all_hashes)
                 counts = np.bincount(place[_learned(held, ends)], minlength=len(hashes))
                 packed = pa.compress(place.astype(np.int32).tobytes(), "zstd", asbytes=True)
                 lists = [part.column(0), part.column(1), pa.array(ends), pa.array([packed], pa.binary())]
@@ -231,7 +233,7 @@ class Pairs(NamedTuple):
 def _pairs(packed: bytes, n_words: int, hashes: np.ndarray) -> Pairs:
     words = np.frombuffer(pa.decompress(packed, 4 * n_words, "zstd", asbytes=True), dtype=np.int32)
     before, hashes = np.append(np.int32(0), words[:-1]), hashes.view(np.uint64)
-    found, where, closed = np.unique(mix(hashes * np.uint64(0x9E3779B97F4A7C15))[before] + hashes[words], return_index=True, return_inverse=True)
+    found, where, closed = distinct(mix(hashes * np.uint64(0x9E3779B97F4A7C15))[before] + hashes[words])
     return Pairs(found, before[where], words[where], closed)
 
 
@@ -308,7 +310,7 @@ def _answers(rows: pa.Table, kind: str, *values: np.ndarray) -> pa.Table:
 def _count_pairs(asked: pa.Table) -> pa.Table:
     """Answer each block with twice the total count of each of its pairs, and one more for one block of those that hold the pair."""
     rows, hashes = _hashes(asked, "pairs")
-    _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+    _, first, place = distinct(hashes)
     totals = 2 * np.bincount(place, weights=_read(rows, "pairs", "b")).astype(np.int64)[place]
     totals[first] += 1
     return _answers(rows, "pairs", totals)
@@ -330,7 +332,7 @@ WORDS = "bucket long, size long, hashes binary, n binary, spelling binary, opene
 def _sum_words(asked: pa.Table, reported: pa.Table) -> pa.Table:
     """The distinct words of a bucket: their counts, the tables in their own restaurants, and those that order them elsewhere."""
     rows, hashes = _hashes(asked, "words")
-    found, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+    found, first, place = distinct(hashes)
     n, opened, served = (
         np.bincount(place, weights=values, minlength=len(found))
         for values in (_read(rows, "words", "b"), _read(reported, "tables", "a", np.float32), _read(reported, "tables", "b", np.float32))
@@ -396,13 +398,14 @@ def _even_draw(keys: np.ndarray, sample: int):
     A draw inverts the distribution at a number made from the key; parties in
     which many are expected to open a table follow the normal curve.
     """
-    step = [sample << 32]
+    rng = np.random.default_rng(sample)  # only turns the keys into new numbers at each step
 
     def uniform(at: np.ndarray) -> np.ndarray:
-        step[0] += 1
-        return (mix(keys[at] + np.uint64(step[0])) >> np.uint64(11)).astype(np.float64) / 2**53
+        return (keys[at] * (rng.integers(1 << 63, dtype=np.uint64) * np.uint64(2) + np.uint64(1)) >> np.uint64(11)) * 2.0**-53
 
     def draw(party: np.ndarray, chance: np.ndarray, at: np.ndarray) -> np.ndarray:
+        if party.max() == 1:
+            return uniform(at) < chance
         left, odds = uniform(at), chance / np.maximum(1 - chance, 1e-12)
         share, found = (1 - chance) ** party, np.zeros(len(at), dtype=np.int64)
         many = party * chance * (1 - chance) > 25

@@ -46,6 +46,29 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct hashes, a place where each stands, and for each given hash its number among them.
+
+    Numpy sorts plain numbers many times faster than it finds their order.  So
+    the lowest bits of each hash give way to its place, and the few hashes that
+    differ in those bits alone are put right afterwards.
+    """
+    bits = np.uint64(len(hashes).bit_length())
+    places = np.arange(len(hashes), dtype=np.uint64)
+    order = np.sort((hashes >> bits << bits) | places) & ((np.uint64(1) << bits) - np.uint64(1))
+    order = order.astype(np.int64)
+    found = hashes[order]
+    top = found >> bits
+    for at in np.flatnonzero((top[1:] == top[:-1]) & (found[1:] != found[:-1])):
+        begin, end = np.searchsorted(top, top[at]), np.searchsorted(top, top[at], side="right")
+        order[begin:end] = order[begin:end][np.argsort(hashes[order[begin:end]], kind="stable")]
+        found[begin:end] = hashes[order[begin:end]]
+    new = np.append(True, found[1:] != found[:-1])[: len(found)]
+    number = np.empty(len(hashes), dtype=np.int64)
+    number[order] = np.cumsum(new) - 1
+    return found[new], order[new], number
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and the offset of each; null counts as empty."""
     if texts.null_count:

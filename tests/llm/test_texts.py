@@ -18,6 +18,7 @@ from loadscope.llm.licenses import scan_licenses
 from loadscope.llm.mixing import mix_sources, one_period, schedule, whole_quotas
 from loadscope.llm.packing import fullest_window, pack_documents
 from loadscope.llm.tokens import TextEncoder, token_counts, tokenizer_file
+from loadscope.llm.word_arrays import distinct
 
 ODD = [None, "", " ", "a", "<|endoftext|>", "two  spaces\n\n and <|endoftext|>　more", "x" * 50_000, "Ünïcode, ça va?", "same", "same"]
 DOCS = "doc_id long, text string, source string, length long, start long"  # the last two clash with result names
@@ -44,6 +45,15 @@ def test_pieces_have_the_tokens_of_the_text(tokenizer):
     assert found == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_distinct_hashes():
+    rng = np.random.default_rng(6)
+    near = np.uint64(7 << 40) + rng.integers(0, 40, 300, dtype=np.uint64)  # they differ in their lowest bits alone
+    for hashes in (rng.integers(0, 1 << 63, 5000, dtype=np.uint64) * np.uint64(2), near, np.append(near, near + np.uint64(1 << 50)), near[:1], near[:0]):
+        found, where, number = distinct(hashes)
+        assert np.array_equal(found, np.unique(hashes))
+        assert np.array_equal(hashes[where], found) and np.array_equal(found[number], hashes)
+
+
 def test_token_counts(odd_docs, tokenizer):
     found = token_counts(odd_docs, limit=2).collect()
     expected = [(len((t or "").encode()), len(tokenizer.encode(t or "", add_special_tokens=False).ids)) for t in ODD]
