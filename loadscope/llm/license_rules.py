@@ -2,7 +2,8 @@
 
 ``NAMES`` has a line for each license: its label, a keyword that every form of
 its name holds, and a pattern for the name.  ``FORMS`` are the ways in which a
-text refers to a license by name.  ``PASSAGES`` are phrases from license texts.
+text refers to a license by name.  ``PASSAGES`` are titles of licenses and
+phrases from their texts.
 """
 
 from __future__ import annotations
@@ -64,6 +65,9 @@ cc-by-nc         | creative    | creative commons attribution non ?commercial
 cc-by-nd         | creative    | creative commons attribution no ?deriv(?:ative)?s
 cc-by-sa         | creative    | creative commons attribution share ?alike
 cc-by            | creative    | creative commons attribution
+cc-by-nc-nd      | cc          | cc by nc nd(?: [1234] [05])?
+cc-by-nc-sa      | cc          | cc by nc sa(?: [1234] [05])?
+cc-by-nd         | cc          | cc by nd(?: [1234] [05])?
 cc-by-sa         | cc          | cc by sa(?: [1234] [05])?
 cc-by-nc         | cc          | cc by nc(?: [1234] [05])?
 cc-by            | cc          | cc by(?: [1234] [05])?
@@ -90,6 +94,22 @@ busl-1.1         | business    | business source
 elastic-2.0      | elastic     | elastic
 polyform         | polyform    | polyform [a-z]+
 llama            | llama       | llama ?[234]?(?: [0-9])? community
+epl-1.0          | epl         | epl{v}?1(?: 0)?
+epl-2.0          | epl         | epl{v}?2(?: 0)?
+bsl-1.0          | bsl         | bsl{v}?1 0
+ofl-1.1          | ofl         | (?:sil )?ofl(?:{v}?1 1)?
+eupl             | eupl        | eupl(?:{v}?1 [0-2])?
+cddl             | cddl        | cddl(?:{v}?1 [01])?
+osl-3.0          | osl         | osl{v}?3 0
+afl-3.0          | afl         | afl{v}?3 0
+odbl             | odbl        | odbl(?:{v}?1 0)?
+upl-1.0          | upl         | upl(?:{v}?1 0)?
+ms-pl            | ms          | ms pl
+ms-rl            | ms          | ms rl
+python-2.0       | psf         | psf(?:{v}?2(?: 0)?)?
+wtfpl            | wtfpl       | wtfpl
+sspl-1.0         | sspl        | sspl(?:{v}?1(?: 0)?)?
+busl-1.1         | busl        | busl(?:{v}?1 1)?
 openrail         | rail        | (?:bigscience |creativeml )?open ?rail(?: m)?
 """
 
@@ -115,6 +135,23 @@ PASSAGES = """
 2 | 0.9 | bsl-1.0      | obtaining  | permission is hereby granted free of charge to any person or organization obtaining a copy of the software
 2 | 0.9 | unlicense    | unencumbered | this is free and unencumbered software released into the public domain
 2 | 0.9 | mpl-2.0      | mozilla    | this source code form is subject to the terms of the mozilla public license
+3 | 0.9 | apache-2.0   | apache     | apache license version 2 0
+3 | 0.9 | gpl-2.0      | general    | gnu general public license version 2
+3 | 0.9 | gpl-3.0      | general    | gnu general public license version 3
+3 | 0.9 | lgpl-2.1     | lesser     | gnu lesser general public license version 2 1
+3 | 0.9 | lgpl-3.0     | lesser     | gnu lesser general public license version 3
+3 | 0.9 | agpl-3.0     | affero     | gnu affero general public license version 3
+3 | 0.9 | gfdl         | documentation | gnu free documentation license
+3 | 0.9 | mpl-1.1      | mozilla    | mozilla public license version 1 1
+3 | 0.9 | mpl-2.0      | mozilla    | mozilla public license version 2 0
+3 | 0.9 | epl-2.0      | eclipse    | eclipse public license v(?:ersion)? 2 0
+3 | 0.9 | bsl-1.0      | boost      | boost software license version 1 0
+3 | 0.9 | cddl         | common     | common development and distribution license
+3 | 0.9 | eupl         | european   | european union public licen[sc]e
+3 | 0.9 | osl-3.0      | open       | open software license v(?:ersion)? ?3 0
+3 | 0.9 | ofl-1.1      | font       | sil open font license version 1 1
+3 | 0.9 | busl-1.1     | business   | business source license 1 1
+3 | 0.9 | sspl-1.0     | server     | server side public license version 1
 1 | 0.6 | public-domain | domain    | (?:released|dedicated|placed|is) (?:in|in ?to|to) the public domain
 1 | 0.5 | proprietary  | reserved   | all rights reserved
 1 | 0.5 | proprietary  | confidential | (?:proprietary and confidential|confidential and proprietary)

@@ -105,8 +105,8 @@ def mix_sources(
 ) -> DataFrame:
     """Give every document its place in a mix that holds the sources in proportion to ``weights``.
 
-    Adds ``mix_slot`` and ``mix_offset`` to ``docs``; sorted by both, the
-    documents are in the order of the mix.  No document is left out or
+    Adds ``mix_slot`` and ``mix_offset`` to ``docs`` (in place of any columns of
+    these names); sorted by both, the documents are in the order of the mix.  No document is left out or
     repeated: the weights hold until a source is used up, and the others then
     go on in the same proportions.  The unit is the byte of text, so a source
     of long documents gets no more than one of short ones.
@@ -121,8 +121,11 @@ def mix_sources(
     and put in order within each part, so a large source is spread like any.
     """
     size = F.octet_length(F.coalesce(F.col(text_col), F.lit(""))) + 1
-    sized = docs.withColumns(
-        {"_source": F.coalesce(F.col(source_col), F.lit("")), "_size": size.cast("long"), "_order": F.xxhash64(id_col, F.length(text_col))}
+    sized = docs.select(
+        F.struct(*docs.columns).alias("doc"),  # so no column of docs can clash with those below
+        F.coalesce(F.col(source_col), F.lit("")).alias("_source"),
+        size.cast("long").alias("_size"),
+        F.xxhash64(id_col, F.length(text_col)).alias("_order"),
     )
     rows = sized.count()
     parts = F.lit(max(1, rows // ROWS_PER_PART))
@@ -143,9 +146,8 @@ def mix_sources(
             out[own.index] = _slots(phases[name], own.to_numpy())
         return out
 
-    within = Window.partitionBy("_source", "_part").orderBy("_order", id_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy("_source", "_part").orderBy("_order", F.col("doc")[id_col]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = sized.withColumn("_end", F.sum("_size").over(within)).join(begins.drop("part_size"), ["_source", "_part"])
     placed = placed.withColumn("_begin", F.col("part_begin") + F.col("_end") - F.col("_size"))
-    return placed.withColumns(
-        {"mix_slot": slot("_source", F.floor(F.col("_begin") / block_bytes)), "mix_offset": F.col("_begin") % block_bytes}
-    ).select(*docs.columns, "mix_slot", "mix_offset")
+    places = {"mix_slot": slot("_source", F.floor(F.col("_begin") / block_bytes)), "mix_offset": F.col("_begin") % block_bytes}
+    return placed.withColumns(places).select(*(F.col("doc")[c].alias(c) for c in docs.columns if c not in places), *places)
