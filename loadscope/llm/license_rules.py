@@ -8,7 +8,7 @@ phrases from their texts.
 
 from __future__ import annotations
 
-VERSION = r"(?: v(?:ersion)? ?| )"
+VERSION = r"(?: ?v(?:ersion)? ?| )"
 
 NAMES = """
 mit              | mit         | (?:the )?mit(?: x11)?
