@@ -18,32 +18,48 @@ from loadscope.llm.packing import pack_documents
 from loadscope.llm.tables import written
 
 
+def aside(docs: DataFrame, *columns: str) -> DataFrame:
+    """The given columns, and whole rows as ``doc``; so a step's own columns never replace those of the documents."""
+    return docs.select(F.struct(*docs.columns).alias("doc"), *columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any language (no text, or no letter in it), and fill in missing labels.
 
-    Labels stay missing if no document has one to learn from.
+    Labels stay missing if no document has one to learn from.  Repeated rows
+    and ids stay as they are.
     """
-    guessed = predict_languages(docs.where(has_letter("text")).withColumnRenamed("lang", "_lang"), learn_languages(docs))
-    return guessed.withColumn("lang", F.coalesce("_lang", F.nullif("lang_pred", F.lit(UNDETERMINED)))).select(*docs.columns)
+    guessed = predict_languages(aside(docs, "text").where(has_letter("text")), learn_languages(docs))
+    lang = F.coalesce(F.col("doc")["lang"], F.nullif("lang_pred", F.lit(UNDETERMINED)))
+    return guessed.select(*((lang if c == "lang" else F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each text: the one with the smallest id, and one row of it.
+
+    Texts are equal if they differ in white space alone; a null text counts as empty.
+    """
     kept = exact_duplicates(docs).where("kept").select(F.concat_ws(":", "text_sha256", "doc_id").alias("_key"))
-    keyed = docs.withColumn("_key", F.concat_ws(":", F.sha2(single_spaced(F.col("text")), 256), "doc_id"))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    keyed = aside(docs, F.concat_ws(":", F.sha2(single_spaced(F.col("text")), 256), "doc_id").alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares most of its five-word shingles."""
+    """Keep one document of each group that shares most of its five-word shingles: the one with the smallest id.
+
+    Documents without words or without id are in no group and stay.
+    """
     dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put the documents in an order in which every stretch holds the sources in proportion; the files keep that order."""
-    ordered = mix_sources(docs).repartitionByRange("mix_slot", "mix_offset").sortWithinPartitions("mix_slot", "mix_offset")
-    return ordered.select(*docs.columns)
+    """Put the documents in an order in which every stretch holds the sources in proportion; the files keep that order.
+
+    All documents stay; those without a source are a source of their own.
+    """
+    mixed = mix_sources(aside(docs, "doc_id", "source", "text"))
+    return mixed.repartitionByRange("mix_slot", "mix_offset").sortWithinPartitions("mix_slot", "mix_offset").select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
