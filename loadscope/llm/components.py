@@ -16,17 +16,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest of its component.  Each pass links every node's neighbours to the
     smallest of them, first upwards and then downwards, until the edges are
     stars around the smallest nodes.  Both steps are a grouped minimum, which
-    Spark combines before the shuffle, and a join, so a node with very many
-    neighbours never gathers in one task.
+    Spark combines before the shuffle, and a join with the stored minima.  So
+    the join reads both sides straight from a shuffle, and Spark can split a
+    node with very many neighbours over several tasks.
     """
     links = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high > low").distinct()
     links = written(links, "component-links")
     seen = None
     while True:
         both = links.union(links.select("low", "high")).toDF("node", "near")
-        least = both.groupBy("node").agg(F.least("node", F.min("near")).alias("least"))
-        raised = both.where("near > node").join(least, "node").select(F.col("near").alias("high"), F.col("least").alias("low")).distinct()
-        least = raised.groupBy("high").agg(F.min("low").alias("least"))
+        least = written(both.groupBy("node").agg(F.least("node", F.min("near")).alias("least")), "component-minima")
+        raised = both.where("near > node").join(least, "node").select(F.col("near").alias("high"), F.col("least").alias("low"))
+        raised = written(raised.distinct(), "component-links")
+        least = written(raised.groupBy("high").agg(F.min("low").alias("least")), "component-minima")
         lowered = raised.join(least, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
         links = written(lowered.union(least).distinct(), "component-links")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()

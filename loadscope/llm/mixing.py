@@ -125,6 +125,7 @@ def mix_sources(
         F.struct(*docs.columns).alias("doc"),  # so no column of docs can clash with those below
         F.coalesce(F.col(source_col), F.lit("")).alias("_source"),
         size.cast("long").alias("_size"),
+        F.col(id_col).alias("_id"),
         F.xxhash64(id_col, F.length(text_col)).alias("_order"),
     )
     rows = sized.count()
@@ -146,7 +147,7 @@ def mix_sources(
             out[own.index] = _slots(phases[name], own.to_numpy())
         return out
 
-    within = Window.partitionBy("_source", "_part").orderBy("_order", F.col("doc")[id_col]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy("_source", "_part").orderBy("_order", "_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = sized.withColumn("_end", F.sum("_size").over(within)).join(begins.drop("part_size"), ["_source", "_part"])
     placed = placed.withColumn("_begin", F.col("part_begin") + F.col("_end") - F.col("_size"))
     places = {"mix_slot": slot("_source", F.floor(F.col("_begin") / block_bytes)), "mix_offset": F.col("_begin") % block_bytes}
