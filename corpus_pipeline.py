@@ -58,7 +58,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     All documents stay; those without a source are a source of their own.
     """
-    mixed = mix_sources(aside(docs, "doc_id", "source", "text"))
+    mixed = mix_sources(aside(docs), source_col="doc.source", id_col="doc.doc_id", text_col="doc.text")
     return mixed.repartitionByRange("mix_slot", "mix_offset").sortWithinPartitions("mix_slot", "mix_offset").select("doc.*")
 
 
