@@ -128,7 +128,7 @@ def long_running_queries(snapshots: DataFrame, seconds: float = 60.0) -> DataFra
     One row per snapshot holding a query older than ``seconds``; the lists
     show every session of that snapshot in array order, shorter ones too.
     """
-    return long_running_query_rows(snapshots, seconds).orderBy(F.col("timestamp").desc(), F.col("hostname").asc())
+    return long_running_query_rows(snapshots, seconds).distinct().orderBy(F.col("timestamp").desc(), F.col("hostname").asc())
 
 
 def long_running_query_rows(snapshots: DataFrame, seconds: float = 60.0, keys: list[str] | None = None) -> DataFrame:
