@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadscope.llm.tables import unused
+
 #: Each source is cut into blocks of this many bytes of text.
 BLOCK_BYTES = 1 << 16
 #: Weights are rounded to whole blocks in a period of this many, or of ten for each source if that is more.
@@ -120,21 +122,16 @@ def mix_sources(
     the size of the data.  A source's documents are dealt into parts by a hash
     and put in order within each part, so a large source is spread like any.
     """
-    size = F.octet_length(F.coalesce(F.col(text_col), F.lit(""))) + 1
-    sized = docs.select(
-        F.struct(*docs.columns).alias("doc"),  # so no column of docs can clash with those below
-        F.coalesce(F.col(source_col), F.lit("")).alias("_source"),
-        size.cast("long").alias("_size"),
-        F.col(id_col).alias("_id"),
-        F.xxhash64(id_col, F.length(text_col)).alias("_order"),
-    )
+    source, size, order, part, begin, end, part_size = unused(docs, "source", "size", "order", "part", "begin", "end", "part_size")
+    length = F.octet_length(F.coalesce(F.col(text_col), F.lit(""))) + 1
+    keys = {source: F.coalesce(F.col(source_col), F.lit("")), size: length.cast("long"), order: F.xxhash64(id_col, F.length(text_col))}
+    sized = docs.withColumns(keys)
     rows = sized.count()
-    parts = F.lit(max(1, rows // ROWS_PER_PART))
-    sized = sized.withColumn("_part", F.pmod("_order", parts))
-    part_sizes = sized.groupBy("_source", "_part").agg(F.sum("_size").alias("part_size"))
-    earlier = Window.partitionBy("_source").orderBy("_part")
-    begins = part_sizes.withColumn("part_begin", F.sum("part_size").over(earlier) - F.col("part_size"))
-    totals = {s: n for s, n in part_sizes.groupBy("_source").agg(F.sum("part_size")).collect()}
+    sized = sized.withColumn(part, F.pmod(order, F.lit(max(1, rows // ROWS_PER_PART))))
+    part_sizes = sized.groupBy(source, part).agg(F.sum(size).alias(part_size))
+    earlier = Window.partitionBy(source).orderBy(part)
+    begins = part_sizes.select(source, part, (F.sum(part_size).over(earlier) - F.col(part_size)).alias(begin))
+    totals = {s: n for s, n in part_sizes.groupBy(source).agg(F.sum(part_size)).collect()}
     natural = {s: n**0.7 for s, n in totals.items()}
     given = {s: w for s, w in (weights or {}).items() if w > 0 and s in totals}
     scale = sum(given.values()) / sum(natural[s] for s in given) if given else 1.0
@@ -147,8 +144,8 @@ def mix_sources(
             out[own.index] = _slots(phases[name], own.to_numpy())
         return out
 
-    within = Window.partitionBy("_source", "_part").orderBy("_order", "_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = sized.withColumn("_end", F.sum("_size").over(within)).join(begins.drop("part_size"), ["_source", "_part"])
-    placed = placed.withColumn("_begin", F.col("part_begin") + F.col("_end") - F.col("_size"))
-    places = {"mix_slot": slot("_source", F.floor(F.col("_begin") / block_bytes)), "mix_offset": F.col("_begin") % block_bytes}
-    return placed.withColumns(places).select(*(F.col("doc")[c].alias(c) for c in docs.columns if c not in places), *places)
+    within = Window.partitionBy(source, part).orderBy(order, id_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = sized.withColumn(end, F.sum(size).over(within)).join(begins, [source, part])
+    at = F.col(begin) + F.col(end) - F.col(size)
+    places = {"mix_slot": slot(source, F.floor(at / block_bytes)), "mix_offset": at % block_bytes}
+    return placed.withColumns(places).select(*(c for c in docs.columns if c not in places), *places)

@@ -38,3 +38,12 @@ def delete_at_exit(spark: SparkSession, folder: str) -> None:
     """Have the file system remove ``folder`` (made by this run) when the application ends."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+
+
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores before it as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    prefix = "_"
+    while any(prefix + name.lower() in taken for name in names):
+        prefix += "_"
+    return [prefix + name for name in names]

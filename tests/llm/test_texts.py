@@ -194,3 +194,9 @@ def test_damaged_records_are_found(spark):
     assert found == {("a", 3): "changed", ("a", 39): "moved", ("b", 17): "missing", ("b", 41): "added"}
     assert not audit_copies(copies[0], copies[0]).collect()
     assert not audit_copies(copies[0].where("false"), copies[0].where("false")).collect()
+
+
+def test_mix_keeps_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([(i, "text " * i, "s", i, -i, i, i) for i in range(9)], "doc_id long, text string, source string, _size long, part_begin long, __part long, _begin long")
+    mixed = mix_sources(docs, block_bytes=8)
+    assert sorted(map(tuple, mixed.select(*docs.columns).collect())) == sorted(map(tuple, docs.collect()))
