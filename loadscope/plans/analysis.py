@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadscope.operators import diagnose, metrics, rankings, shape_changes
+from loadscope.operators import culprits, diagnose, metrics, rankings, shape_changes
 from loadscope.plans.sql_parts import DISTINCT_HEADER, SESSIONS, bucket, facet_ranking, severity, utc
 from loadscope.sources.tables import read_table
 
@@ -128,6 +128,11 @@ def burst_attribution(spark, data_dir):
     return diagnose.burst_attribution(_snapshots(spark, data_dir))
 
 
+def burst_culprits(spark, data_dir):
+    """For every load burst, the application that grew most, with its main wait type and query shape."""
+    return culprits.burst_culprits(_snapshots(spark, data_dir))
+
+
 def burst_episodes(spark, data_dir):
     """Runs of consecutive high-load snapshots per host."""
     return diagnose.burst_episodes(_snapshots(spark, data_dir))

@@ -7,7 +7,8 @@ import os
 import pytest
 
 from loadscope import schema as S
-from loadscope.operators.blockers import lock_blocker_suspects
+from loadscope.operators.blockers import lock_blocker_suspects, observed_lock_waits
+from loadscope.operators.culprits import burst_culprits
 from loadscope.operators.joined_extracts import join_extract_slices
 from loadscope.operators.rankings import query_shapes_in_bursts
 from loadscope.operators.shape_changes import daily_query_shape_changes
@@ -128,3 +129,43 @@ def test_an_export_is_one_array_over_many_files(spark, scratch, no_merging):
     stamps = [(e["timestamp"], e["hostname"]) for e in found["007"]]
     assert len(stamps) == 1200 and stamps == sorted(stamps)
     assert read_json_array_files(spark, f"{scratch}/x").count() == 1202
+
+
+def test_lock_waits_end_with_a_gap_or_another_state(spark):
+    def session(second, pid, wait, age=10, query="SELECT 1", state="active"):
+        now = T0 + dt.timedelta(seconds=second)
+        start = None if age is None else T0 - dt.timedelta(seconds=age)
+        return ("db-0", now, now, 1, pid, "u", "api", None, T0, start, start, state, wait, None, query, "client backend")
+
+    rows = [
+        *(session(s, 5, "Lock", query=f"at {s}") for s in (0, 5, 10)), session(15, 5, None), session(20, 5, "Lock"),
+        session(0, 6, "Lock", None), session(5, 6, "Lock", None),  # queries without start are one
+        session(10, 7, "Lock", 1), session(15, 7, "Lock", 2),  # two queries
+        session(25, 8, "Lock"), session(33, 8, "Lock"),  # the samples are too far apart
+        session(40, 9, "lock"), session(40, 3, "Lock", state="idle"),
+    ]
+    found = observed_lock_waits(spark.createDataFrame([*rows, rows[0]], S.RAW_SESSION)).collect()
+    waits = sorted((r.pid, (r.first_seen - T0).seconds, (r.last_seen - T0).seconds, r.sample_count, r.observed_wait_sec) for r in found)
+    assert waits == [(5, 0, 10, 3, 10.0), (5, 20, 20, 1, 0.0), (6, 0, 5, 2, 5.0), (7, 10, 10, 1, 0.0), (7, 15, 15, 1, 0.0), (8, 25, 25, 1, 0.0), (8, 33, 33, 1, 0.0)]
+    assert {r.query_preview for r in found if r.pid == 5} == {"at 10", "SELECT 1"}
+
+
+def test_the_culprit_grew_most(spark):
+    def snapshot(second, load, sessions, host="db-0"):
+        queries = [(i, "app", app, "local", 1.0, None, 2.0, "active", wait, "x", q, "client backend") for i, (app, wait, q) in enumerate(sessions)]
+        return (T0 + dt.timedelta(seconds=second), host, "pg", "test", "s0", "snapshot", load, load, load, len(queries), queries)
+
+    steady, new = ("web", "CPU", "select 1"), [("etl", "IO", "COPY 1"), ("etl", "Lock", "copy 2"), ("etl", "IO", None)]
+    rows = [
+        snapshot(-301, 1.0, new * 9),  # before the lead-up
+        snapshot(-10, 1.0, [steady] * 4), snapshot(-5, 1.0, []),
+        snapshot(0, 40.0, [steady] * 5 + new), snapshot(5, 50.0, [steady] * 3 + [(None, "CPU", "x")] * 9),
+        snapshot(0, 31.0, [(None, "CPU", "x")], "db-1"),
+        snapshot(0, 99.0, [("b", None, None), ("a", None, None)], "db-2"),
+    ]
+    found = burst_culprits(spark.createDataFrame([*rows, rows[3]], S.SNAPSHOT)).orderBy("hostname").collect()
+    assert [tuple(r)[3:] for r in found] == [
+        (50.0, "web", 4.0, 2.0, "CPU", "select ?"),
+        (31.0, None, None, None, None, None),
+        (99.0, "a", 0.5 * 2, 0.0, None, None),
+    ]
