@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from loadscope.operators import incidents
-from loadscope.plans.sql_parts import SESSIONS, utc
+from loadscope.plans.sql_parts import utc
 from loadscope.sources.tables import read_table
 
 
