@@ -29,12 +29,12 @@ def write_json_arrays(snapshots: DataFrame, group: list[str], root: str) -> None
     """
     order = F.struct("timestamp", "hostname")
     ends = stored(snapshots.groupBy(*group).agg(F.min(order).alias("_first"), F.max(order).alias("_last")), "array-ends")
-    rows = snapshots.select(*group, order.alias("_at"), snapshot_json(snapshots).alias("_line")).join(ends, group)
-    opening = F.when(F.col("_at") == F.col("_first"), "[").otherwise(",")
-    closing = F.when(F.col("_at") == F.col("_last"), "]").otherwise("")
-    lines = rows.select(*group, "_at", F.concat(opening, "_line", closing).alias("value"))
-    ordered = lines.repartitionByRange(*group, "_at").sortWithinPartitions(*group, "_at")
-    ordered.drop("_at").write.mode("overwrite").partitionBy(*group).text(root)
+    rows = snapshots.select(*group, *S.SNAPSHOT_FIELDS).join(ends, group)
+    marked = rows.withColumns({"_opens": order == F.col("_first"), "_closes": order == F.col("_last")}).drop("_first", "_last")
+    ordered = marked.repartitionByRange(*group, order).sortWithinPartitions(*group, order)
+    # Spark runs all that comes before the ranges twice, first to choose them, so rows become JSON after that.
+    value = F.concat(F.when(F.col("_opens"), "[").otherwise(","), snapshot_json(ordered), F.when(F.col("_closes"), "]").otherwise(""))
+    ordered.select(*group, value.alias("value")).write.mode("overwrite").partitionBy(*group).text(root)
 
 
 def read_json_arrays(spark: SparkSession, root: str, group: str) -> DataFrame:
@@ -43,7 +43,8 @@ def read_json_arrays(spark: SparkSession, root: str, group: str) -> DataFrame:
     keys = [c for c in parts.columns if c != "value"]
     texts = F.array_sort(F.collect_list(F.struct(F.col("_metadata.file_name").alias("name"), "value")))
     joined = parts.select(*keys, "value", "_metadata").groupBy(*keys).agg(texts.alias("parts"))
-    return joined.select(*keys, F.regexp_replace(F.array_join(F.col("parts.value"), ""), r"\n$", "").alias("value"))
+    whole = joined.select(*keys, F.array_join(F.col("parts.value"), "").alias("value"))
+    return whole.withColumn("value", F.left("value", F.length("value") - 1))  # without the newline at the end
 
 
 #: Stands for an empty source in a folder name, which cannot be empty.
@@ -64,11 +65,10 @@ def export_json_arrays(snapshots: DataFrame, root: str) -> None:
 def read_exported_arrays(spark: SparkSession, root: str) -> DataFrame:
     """Exported arrays as ``source, hour_start, snapshot_count, value``."""
     arrays = read_json_arrays(spark, root, "source_tag string, hour_key long")
-    elements = F.from_json("value", T.ArrayType(T.StructType([T.StructField("timestamp", T.StringType())])))
     return arrays.select(
         F.when(F.col("source_tag") == EMPTY_SOURCE, "").otherwise(F.col("source_tag")).alias("source"),
         F.timestamp_seconds(F.col("hour_key") * HOUR_SECONDS).alias("hour_start"),
-        F.size(elements).cast("long").alias("snapshot_count"),
+        F.json_array_length("value").cast("long").alias("snapshot_count"),
         "value",
     )
 

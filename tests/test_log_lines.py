@@ -75,6 +75,31 @@ def test_export_arrays_round_trip(spark, scratch):
     assert parsed == 3
 
 
+def test_exported_snapshots_become_json_once(spark, scratch, monkeypatch):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        made.add(1)
+        return line
+
+    monkeypatch.setattr(extracts, "snapshot_json", lambda snaps: counted(snapshot_log.snapshot_json(snaps)))
+    base = snapshot_log.ingest_snapshot_log(_lines(spark, [GOOD])).select(*S.SNAPSHOT_FIELDS)
+    snaps = spark.range(50).join(base).withColumn("timestamp", F.timestamp_seconds("id"))
+    extracts.export_json_arrays(snaps, scratch + "/x")
+    assert made.value == 50
+    assert extracts.read_exported_arrays(spark, scratch + "/x").collect()[0].snapshot_count == 50
+
+
+def test_export_of_odd_snapshots(spark, scratch):
+    # Made-up snapshots: some without a source or time, which no array holds, and some without a host or sessions.
+    rows = [(T, "db-0", "a"), (T, None, "a"), (T, "db-0", "a"), (T, "db-0", None), (None, "db-0", "a"), (T, "db-\u00e9\n]", "")]
+    snaps = spark.createDataFrame([(t, h, None, None, s, None, None, None, None, None, None) for t, h, s in rows], S.SNAPSHOT)
+    extracts.export_json_arrays(snaps, scratch + "/x")
+    found = {r.source: (r.snapshot_count, [e["hostname"] for e in json.loads(r.value)]) for r in extracts.read_exported_arrays(spark, scratch + "/x").collect()}
+    assert found == {"a": (2, [None, "db-0"]), "": (1, ["db-\u00e9\n]"])}
+
+
 def test_extract_documents(spark):
     # Made-up extract files: a valid one, an empty array and one with a trailing comma.
     docs = spark.createDataFrame([("a.json", "[\n" + GOOD + "\n]"), ("b.json", "[\n]"),
