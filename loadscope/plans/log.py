@@ -41,12 +41,10 @@ def write_snapshot_log(spark, data_dir, root: str | None = None):
     lines = snapshot_log.snapshot_log_lines(read_table(spark, data_dir, "snapshots"))
     snapshot_log.append_snapshot_log(lines, root)
     written = spark.read.schema("value string, source string, date string").text(root)
-    key = F.from_json("value", "hostname string, timestamp string")
-    return written.select(
-        key["hostname"].alias("hostname"),
-        key["timestamp"].try_cast("timestamp").alias("timestamp"),
-        F.col("value").alias("line"),
-    )
+    # Taken out of the parsed line one by one, each field would parse it again.
+    keys = F.inline(F.array(F.from_json("value", "hostname string, timestamp string")))
+    parsed = written.select(keys, F.col("value").alias("line"))
+    return parsed.withColumn("timestamp", F.col("timestamp").try_cast("timestamp"))
 
 
 def archive_snapshot_log(spark, data_dir, root: str | None = None):

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from loadscope import schema as S
+from loadscope.plans.log import write_snapshot_log
 from loadscope.sources import extracts, snapshot_log
 
 T = dt.datetime(2024, 1, 1, 12, 0, 0, 123000)
@@ -61,6 +62,18 @@ def test_write_round_trip(spark, scratch):
     assert back.select("s.*").collect() == snaps.distinct().collect()
 
 
+def test_written_lines_are_parsed_once(spark, scratch):
+    # Made-up snapshots: a repeated one, and some without a host, time or source.
+    rows = [(T, "db-0", "a"), (T, "db-0", "a"), (T, None, "a"), (None, "db-0", "a"), (T, "db-\u00e9\n", None)]
+    snaps = spark.createDataFrame([(t, h, None, None, s, None, None, None, None, None, None) for t, h, s in rows], S.SNAPSHOT)
+    snaps.write.parquet(scratch + "/snapshots.parquet")
+    written = write_snapshot_log(spark, scratch, scratch + "/log")
+    assert written._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    found = written.collect()
+    assert {(r.timestamp, r.hostname) for r in found} == {(t, h) for t, h, _ in rows} and len(found) == 4
+    assert all(json.loads(r.line)["hostname"] == r.hostname for r in found)
+
+
 def test_export_arrays_round_trip(spark, scratch):
     base = snapshot_log.ingest_snapshot_log(_lines(spark, [GOOD])).select(*S.SNAPSHOT_FIELDS)
     later = base.withColumn("timestamp", F.col("timestamp") + F.expr("INTERVAL 5 SECONDS"))
