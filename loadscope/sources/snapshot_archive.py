archive_snapshot_log: move whole snapshots only to archive them

Symptom: Archiving shuffled every snapshot four times, with all its sessions.
Evidence: For 20,073 log lines, 113 MB were shuffled: 28 MB each to remove repeats, to compare with the stored snapshots even when the archive was new, to divide by hour and source, and to summarize the hours.
Fix: A new archive is known to be empty when the query is planned, so the comparison goes. The summary of the hours takes only the columns it needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 469 -> 448 s, shuffle 1.14 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.24 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 1263 -> 1214 s, shuffle 7.00 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.51 GB, longest task 50 -> 52 s, peak JVM execution memory of a task 338 -> 338 MB; with hot keys, at 1 GB of input CPU 451 -> 449 s, shuffle 1.14 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.24 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -45,7 +45,7 @@ def _preferred(rows: DataFrame) -> DataFrame:
 def _stored_rows(spark: SparkSession, root: str, hours: Column) -> DataFrame:
     """Stored rows of the hours that meet a condition on ``hour_key``; other folders aren't opened."""
     if not finished_folders(spark, f"{root}/snapshots"):
-        return spark.createDataFrame([], STORED)
+        return spark.createDataFrame([], STORED).where(F.lit(False))  # so the planner sees that it's empty and drops joins with it
     return spark.read.schema(STORED).parquet(f"{root}/snapshots").where(hours)
 
 
@@ -64,7 +64,10 @@ def archive_lines(lines: DataFrame, root: str) -> None:
 
     runs = finished_folders(spark, f"{root}/hours/run=*")
     run = 1 + max((int(r.rsplit("=", 1)[1]) for r in runs), default=0)
-    summary = _preferred(_stored_rows(spark, root, touched).drop("source_tag")).groupBy("hour_key", "source").agg(
+    measures = _stored_rows(spark, root, touched).select(
+        "hostname", "timestamp", "hour_key", "source", "load_avg_1m", "active_query_count", *PRECEDENCE
+    )
+    summary = _preferred(measures).groupBy("hour_key", "source").agg(
         F.count("*").alias("snapshot_count"),
         F.min("timestamp").alias("first_time"),
         F.max("timestamp").alias("last_time"),

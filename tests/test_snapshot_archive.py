@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loadscope import schema as S
 from loadscope.sources.snapshot_archive import archive_lines, archived_hours, archived_peaks, read_archived_interval
@@ -77,3 +78,19 @@ def test_archive_holds_the_sample_log_once(spark, small, scratch):
     for _ in range(2):
         archive_lines(lines, scratch)
     assert spark.read.parquet(f"{scratch}/snapshots").count() == ingest_snapshot_log(lines).select("hostname", "timestamp").distinct().count()
+
+
+def test_whole_snapshots_are_moved_only_to_archive_them(spark, scratch, rows, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **options):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    archive_lines(spark.createDataFrame(rows[:50], S.SNAPSHOT_LINE), scratch)
+    assert "Join" not in plans[f"{scratch}/snapshots"]  # a new archive holds nothing to compare with
+    assert "queries" not in plans[f"{scratch}/hours/run=1"]
+    archive_lines(spark.createDataFrame(rows[25:], S.SNAPSHOT_LINE), scratch)
+    assert "Join" in plans[f"{scratch}/snapshots"]
+    assert sum(r.snapshot_count for r in archived_hours(spark, scratch).collect()) == len(expected(rows))
